@@ -184,16 +184,18 @@ def bill_id(idc, unit, anio, mes) -> Column:
 def apply_payments(payments: DataFrame, units: DataFrame, bills: DataFrame, links: DataFrame) -> DataFrame:
     """Links of marked payments to their unit's bill of the payment's calendar month.
 
-    Returns all links, earlier ones included (columns `LINK_COLUMNS`). A payment
+    Returns all links, earlier ones included (columns `LINK_COLUMNS` plus the
+    payment date `fecha`). A payment
     whose bill does not exist yet stays unapplied.
     """
     owner = account_owner_unit(units)
     todo = (payments.filter(F.col("estaAsociado") & F.col("fecha").isNotNull())
             .join(links.select("idPago"), "idPago", "left_anti")
             .join(owner, "cuentaOrigen")
-            .select("idPago", *UNIT, F.year("fecha").alias("anio"), F.month("fecha").alias("mes"), "importe"))
+            .select("idPago", *UNIT, F.year("fecha").alias("anio"), F.month("fecha").alias("mes"), "importe",
+                    "fecha"))
     new = todo.join(bills.select(*BILL_KEY), BILL_KEY, "left_semi")
-    return links.select(*LINK_COLUMNS).unionByName(new.select(*LINK_COLUMNS))
+    return links.select(*LINK_COLUMNS, "fecha").unionByName(new.select(*LINK_COLUMNS, "fecha"))
 
 
 def with_links(payments: DataFrame, links: DataFrame) -> DataFrame:
@@ -278,13 +280,13 @@ def bill_history(units: DataFrame, periods: DataFrame, headers: DataFrame, payme
 
 def links_for_bills(payments: DataFrame, units: DataFrame, bills: DataFrame) -> DataFrame:
     """Payment links that repeated monthly runs produce: every marked, dated payment
-    whose receiving unit has a bill for the payment's month."""
+    whose receiving unit has a bill for the payment's month (`LINK_COLUMNS` plus `fecha`)."""
     owner = account_owner_unit(units)
     return (payments.filter(F.col("fecha").isNotNull())
             .join(owner, "cuentaOrigen")
-            .select("idPago", *UNIT, F.year("fecha").alias("anio"), F.month("fecha").alias("mes"), "importe")
-            .join(bills.select(*BILL_KEY), BILL_KEY, "left_semi")
-            .select(*LINK_COLUMNS))
+            .select("idPago", *UNIT, F.year("fecha").alias("anio"), F.month("fecha").alias("mes"), "importe",
+                    "fecha")
+            .join(bills.select(*BILL_KEY), BILL_KEY, "left_semi"))
 
 
 def month_indices_to_pairs(k: Column) -> tuple[Column, Column]:

@@ -169,10 +169,12 @@ def load_people(raw: DataFrame, existing: DataFrame | None = None) -> tuple[Data
     """People file to the person table: repaired names and e-mails, one person per DNI.
 
     DNIs already in `existing` are skipped; the result holds only new people.
+    `idPersona`, the source row of the winning line, is the person's surrogate key.
     """
     df = _typed_people(raw)
     valid = df.filter(F.col("motivo").isNull()).withColumn("dni_n", F.col("dni_t").cast("bigint"))
     winners = valid.withColumn("_first", first_by(valid, ["dni_n"])).filter("_first").select(
+        F.col("fila").alias("idPersona"),
         F.col("dni_n").alias("dni"),
         title_case("nombre").alias("nombre"),
         title_case("apellido").alias("apellido"),
