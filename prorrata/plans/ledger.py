@@ -1,11 +1,13 @@
 """The loaded ledger: every table the loaders produce from one folder of raw inputs.
 
-All tables are lazy DataFrames; Spark prunes whatever a job does not use.
+All tables are lazy DataFrames, planned on first use; Spark prunes whatever a job
+does not read.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,64 +24,144 @@ DEFAULT_DUE_DAYS = (10, 25)
 DEFAULT_BASE_INVOICE = 6000
 
 
-@dataclass
 class Ledger:
-    buildings: DataFrame
-    units: DataFrame
-    annexes: DataFrame
-    people: DataFrame
-    links: DataFrame
-    payments: DataFrame
-    periods: DataFrame
-    headers: DataFrame
-    lines: DataFrame
-    raw_lines: DataFrame
-    extra_lines: DataFrame
-    suppliers: DataFrame
-    rejects: DataFrame
-    holidays: DataFrame
-    quotes: DataFrame
-
-
-def load_ledger(spark: SparkSession, raw_dir: str, base_invoice: int = DEFAULT_BASE_INVOICE,
-                empty_period_months: list[tuple[int, int]] | None = None) -> Ledger:
-    """Run every loader over `raw_dir`, starting from empty tables.
+    """Every table the loaders produce from one folder of raw inputs, built on first use.
 
+    Tables are lazy DataFrames, each planned only when a job asks for it, so a job
+    that needs four tables does not analyse the other loaders. Assigning an
+    attribute replaces the table (for example with a written copy).
     `empty_period_months` optionally opens an empty period for each active building
-    and listed month that has none (used by the full run).
+    and listed month that has none, after the extraordinary items are posted.
     """
 
-    def raw(name: str) -> DataFrame:
-        return read_raw(spark, raw_dir, name)
-
-    buildings, rej_b = L.load_buildings(raw("raw_consorcios"))
-    units0, rej_u = L.load_units(raw("raw_uf"), buildings)
-    annexes, rej_a = L.unit_annexes(raw("raw_uf"), buildings)
-    units, rej_c = L.assign_unit_accounts(raw("raw_uf_cuentas"), units0, buildings)
-    units = units.drop("cambiada")
-    people, rej_p = L.load_people(raw("raw_personas"))
-    links = L.link_people_to_units(raw("raw_personas"), people, units)
-    payments, rej_pay = L.load_payments(raw("raw_pagos"))
-    exp = L.load_expenses(raw("raw_expensas"), buildings)
-    suppliers = L.load_suppliers(raw("raw_proveedores"), buildings)
-    lines = L.enrich_expense_lines(exp["lines"], suppliers)
-    headers = exp["headers"]
-    extra = L.post_extraordinary_expenses(raw("raw_extraordinarios"), buildings, exp["periods"], headers,
-                                          base_invoice)
-    periods, headers = exp["periods"], extra["headers"]
-    if empty_period_months:
-        # Opened after the extraordinary items are posted, as in the monthly routine.
-        opened = L.open_empty_periods(buildings, periods, empty_period_months)
-        zero = F.lit(0).cast("decimal(12,2)")
-        periods = periods.unionByName(opened)
-        headers = headers.unionByName(opened.select(*B.PERIOD, zero.alias("subTotalOrdinarios"),
-                                                    zero.alias("subTotalExtraOrd")))
-    rejects = (rej_b.unionByName(rej_u).unionByName(rej_a).unionByName(rej_c).unionByName(rej_p)
-               .unionByName(rej_pay).unionByName(exp["rejects"]).unionByName(extra["rejects"]))
-    return Ledger(buildings=buildings, units=units, annexes=annexes, people=people, links=links,
-                  payments=payments, periods=periods, headers=headers, lines=lines,
-                  raw_lines=exp["lines"], extra_lines=extra["lines"], suppliers=suppliers, rejects=rejects,
-                  holidays=parse_holidays(raw("feriados")), quotes=parse_fx_quotes(raw("cotizaciones")))
+    def __init__(self, spark: SparkSession, raw_dir: str, base_invoice: int = DEFAULT_BASE_INVOICE,
+                 empty_period_months: list[tuple[int, int]] | None = None):
+        self.spark, self.raw_dir = spark, raw_dir
+        self.base_invoice, self.empty_period_months = base_invoice, empty_period_months
+        self._raw: dict[str, DataFrame] = {}
+
+    def raw(self, name: str) -> DataFrame:
+        """A raw table, read once per ledger so its files are listed once."""
+        if name not in self._raw:
+            self._raw[name] = read_raw(self.spark, self.raw_dir, name)
+        return self._raw[name]
+
+    @cached_property
+    def _buildings(self):
+        return L.load_buildings(self.raw("raw_consorcios"))
+
+    @cached_property
+    def buildings(self) -> DataFrame:
+        return self._buildings[0]
+
+    @cached_property
+    def _units0(self):
+        return L.load_units(self.raw("raw_uf"), self.buildings)
+
+    @cached_property
+    def _annexes(self):
+        return L.unit_annexes(self.raw("raw_uf"), self.buildings)
+
+    @cached_property
+    def annexes(self) -> DataFrame:
+        return self._annexes[0]
+
+    @cached_property
+    def _accounts(self):
+        return L.assign_unit_accounts(self.raw("raw_uf_cuentas"), self._units0[0], self.buildings)
+
+    @cached_property
+    def units(self) -> DataFrame:
+        return self._accounts[0].drop("cambiada")
+
+    @cached_property
+    def _people(self):
+        return L.load_people(self.raw("raw_personas"))
+
+    @cached_property
+    def people(self) -> DataFrame:
+        return self._people[0]
+
+    @cached_property
+    def links(self) -> DataFrame:
+        return L.link_people_to_units(self.raw("raw_personas"), self.people, self.units)
+
+    @cached_property
+    def _payments(self):
+        return L.load_payments(self.raw("raw_pagos"))
+
+    @cached_property
+    def payments(self) -> DataFrame:
+        return self._payments[0]
+
+    @cached_property
+    def _expenses(self):
+        return L.load_expenses(self.raw("raw_expensas"), self.buildings)
+
+    @cached_property
+    def suppliers(self) -> DataFrame:
+        return L.load_suppliers(self.raw("raw_proveedores"), self.buildings)
+
+    @cached_property
+    def raw_lines(self) -> DataFrame:
+        return self._expenses["lines"]
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        return L.enrich_expense_lines(self.raw_lines, self.suppliers)
+
+    @cached_property
+    def _extra(self):
+        return L.post_extraordinary_expenses(self.raw("raw_extraordinarios"), self.buildings,
+                                             self._expenses["periods"], self._expenses["headers"],
+                                             self.base_invoice)
+
+    @cached_property
+    def extra_lines(self) -> DataFrame:
+        return self._extra["lines"]
+
+    @cached_property
+    def _opened(self):
+        return L.open_empty_periods(self.buildings, self._expenses["periods"], self.empty_period_months)
+
+    @cached_property
+    def holidays(self) -> DataFrame:
+        return parse_holidays(self.raw("feriados"))
+
+    @cached_property
+    def quotes(self) -> DataFrame:
+        return parse_fx_quotes(self.raw("cotizaciones"))
+
+    @cached_property
+    def periods(self) -> DataFrame:
+        periods = self._expenses["periods"]
+        if self.empty_period_months:
+            periods = periods.unionByName(self._opened)
+        return periods
+
+    @cached_property
+    def headers(self) -> DataFrame:
+        headers = self._extra["headers"]
+        if self.empty_period_months:
+            zero = F.lit(0).cast("decimal(12,2)")
+            headers = headers.unionByName(self._opened.select(*B.PERIOD, zero.alias("subTotalOrdinarios"),
+                                                              zero.alias("subTotalExtraOrd")))
+        return headers
+
+    @cached_property
+    def rejects(self) -> DataFrame:
+        parts = [self._buildings[1], self._units0[1], self._annexes[1], self._accounts[1], self._people[1],
+                 self._payments[1], self._expenses["rejects"], self._extra["rejects"]]
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
+
+
+def load_ledger(spark: SparkSession, raw_dir: str, base_invoice: int = DEFAULT_BASE_INVOICE,
+                empty_period_months: list[tuple[int, int]] | None = None) -> Ledger:
+    """The loaded ledger over `raw_dir`, as if every loader ran from empty tables."""
+    return Ledger(spark, raw_dir, base_invoice, empty_period_months)
 
 
 @dataclass
