@@ -17,8 +17,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Keeps binary AES keys out of plan strings and the event log.
-    "spark.sql.redaction.string.regex": "(?i)0x[0-9a-f]{32,}|passphrase|frase",
+    # Keeps derived AES keys (64 hex digits) out of plan strings and the event log.
+    "spark.sql.redaction.string.regex": "(?i)[0-9a-f]{64}",
     "spark.ui.enabled": "false",
 }
 
