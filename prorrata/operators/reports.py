@@ -29,9 +29,9 @@ class ReportError(ValueError):
         self.code = code
 
 
-def _with_rate(df: DataFrame, rate: DataFrame) -> DataFrame:
-    """Attach the one-row rate table to every row (a broadcast join on a constant key)."""
-    return df.withColumn("_k", F.lit(1)).join(F.broadcast(rate.withColumn("_k", F.lit(1))), "_k").drop("_k")
+def _with_rate(df: DataFrame, rate) -> DataFrame:
+    """Attach the selling rate, one number, to every row as a literal."""
+    return df.withColumn("tipoCambioVenta", F.lit(rate).cast("decimal(18,2)"))
 
 
 def _month_arg(name: str) -> int:
@@ -79,10 +79,12 @@ def weekly_cash_flow(bills: DataFrame, links: DataFrame, start=dt.date(2023, 1,
 
 # ---------------------------------------------------------------- collections by door
 
-def collections_by_door(payments: DataFrame, units: DataFrame, rate: DataFrame, anio: int | None = None,
+def collections_by_door(payments: DataFrame, units: DataFrame, rate, anio: int | None = None,
                         piso: str | None = None) -> DataFrame:
     """Monthly payments per building and door A-E, zero-filled, in pesos and dollars.
 
+    `rate` is the selling rate as a number (see `prorrata.sources.api.rate_value`).
+
     A payment counts for every unit of the building holding its account. Sums are
     taken per (account, month) and holders counted per (account, building, door)
     before they meet. Doors outside A-E are left out.
@@ -186,7 +188,7 @@ def period_labels(periods: DataFrame, anio: int, first: int = 1, last: int = 12)
 
 # ---------------------------------------------------------------- top months
 
-def top_months(statement: DataFrame, rate: DataFrame, start=dt.date(2023, 1, 1), end=dt.date(2025, 12, 31),
+def top_months(statement: DataFrame, rate, start=dt.date(2023, 1, 1), end=dt.date(2025, 12, 31),
                k: int = 5) -> DataFrame:
     """Per building, the `k` periods with the highest expenses and with the highest income."""
     if end < start:

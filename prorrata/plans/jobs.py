@@ -30,7 +30,7 @@ from prorrata.plans.ledger import (
 )
 from prorrata.sources.api import parse_fx_quotes as _fx
 from prorrata.sources.api import parse_holidays as _holidays
-from prorrata.sources.api import rate_at, rates_at_month_end
+from prorrata.sources.api import rate_value, rates_at_month_end
 from prorrata.sources.raw import read_raw
 
 TARGET_MONTH = DEFAULT_LAST_MONTH
@@ -215,7 +215,7 @@ def weekly_cash_flow(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def collections_by_door(spark: SparkSession, raw_dir: str) -> DataFrame:
     led = load_ledger(spark, raw_dir)
-    return R.collections_by_door(led.payments, led.units, rate_at(led.quotes))
+    return R.collections_by_door(led.payments, led.units, rate_value(led.quotes))
 
 
 def collections_by_door_xml(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -235,13 +235,13 @@ def charges_by_period_long(spark: SparkSession, raw_dir: str) -> DataFrame:
 def top_months(spark: SparkSession, raw_dir: str) -> DataFrame:
     led = load_ledger(spark, raw_dir)
     st = _statement(led.periods, led.headers, led.payments, led.units)
-    return R.top_months(st, rate_at(led.quotes), SPAN_START, SPAN_END).drop("tipoCambioVenta")
+    return R.top_months(st, rate_value(led.quotes), SPAN_START, SPAN_END).drop("tipoCambioVenta")
 
 
 def top_months_xml(spark: SparkSession, raw_dir: str) -> DataFrame:
     led = load_ledger(spark, raw_dir)
     st = _statement(led.periods, led.headers, led.payments, led.units)
-    return R.top_months_xml(R.top_months(st, rate_at(led.quotes), SPAN_START, SPAN_END))
+    return R.top_months_xml(R.top_months(st, rate_value(led.quotes), SPAN_START, SPAN_END))
 
 
 def top_debtors(spark: SparkSession, raw_dir: str) -> DataFrame:

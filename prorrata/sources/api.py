@@ -26,6 +26,11 @@ def parse_fx_quotes(raw: DataFrame) -> DataFrame:
     return out.withColumn("valida", F.col("venta") > 0)
 
 
+def rate_value(quotes: DataFrame, at=None):
+    """The rate in force at `at` as one Decimal (a single value fetched from a small table)."""
+    return rate_at(quotes, at).first()["tipoCambioVenta"]
+
+
 def rate_at(quotes: DataFrame, at=None) -> DataFrame:
     """One-row DataFrame with the rate in force at timestamp `at` (default: latest quote).
 
