@@ -278,6 +278,15 @@ def bill_history(units: DataFrame, periods: DataFrame, headers: DataFrame, payme
     return folded.select(*UNIT, F.inline("bills")).select(*BILL_COLUMNS)
 
 
+def bill_keys(units: DataFrame, periods: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Keys of the bills that billing the months of `schedule` issues: every active
+    unit of every building with a period in those months. Known without computing
+    the amounts, so payment links need not wait for the fold."""
+    months = schedule.select("anio", "mes")
+    p = periods.select(*PERIOD).distinct().join(F.broadcast(months), ["anio", "mes"], "left_semi")
+    return active_units(units).select(*UNIT).join(p, "idConsorcio").select(*BILL_KEY)
+
+
 def links_for_bills(payments: DataFrame, units: DataFrame, bills: DataFrame) -> DataFrame:
     """Payment links that repeated monthly runs produce: every marked, dated payment
     whose receiving unit has a bill for the payment's month (`LINK_COLUMNS` plus `fecha`)."""

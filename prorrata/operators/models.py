@@ -11,6 +11,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,9 +52,16 @@ def risk_features(bills: DataFrame, links: DataFrame, units: DataFrame, people_l
 
 
 def _fit(train: DataFrame):
+    """Fit on the assembled features, kept in memory and on disk for the iterations
+    (lost blocks are recomputed from lineage) and released afterwards."""
     assembler = VectorAssembler(inputCols=RISK_FEATURES, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="deuda_siguiente", maxIter=50, regParam=0.01)
-    return assembler, lr.fit(assembler.transform(train))
+    data = assembler.transform(train).select("features", "deuda_siguiente").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = lr.fit(data)
+    finally:
+        data.unpersist()
+    return assembler, model
 
 
 def delinquency_risk(bills: DataFrame, links: DataFrame, units: DataFrame, people_links: DataFrame) -> DataFrame:

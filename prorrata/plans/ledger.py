@@ -180,5 +180,5 @@ def bill_span(spark: SparkSession, ledger: Ledger, first=DEFAULT_FIRST_MONTH, la
     """
     schedule = billing_schedule(spark, ledger.holidays, month_range(first, last), *due_days)
     bills = B.bill_history(ledger.units, ledger.periods, ledger.headers, ledger.payments, schedule)
-    links = B.links_for_bills(ledger.payments, ledger.units, bills)
+    links = B.links_for_bills(ledger.payments, ledger.units, B.bill_keys(ledger.units, ledger.periods, schedule))
     return Billing(schedule=schedule, bills=bills, links=links)

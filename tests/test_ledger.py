@@ -154,3 +154,18 @@ def test_charges_by_period(ledger):
         R.charges_by_period_long(ledger["bills"], ledger["periods"], 2025, "abrill", "julio")
     with pytest.raises(R.ReportError):
         R.charges_by_period_long(ledger["bills"], ledger["periods"], 2024, "enero", "julio")
+
+
+def test_arrears_and_aging(ledger):
+    from prorrata.operators import analytics as A
+    streaks = {(r.numeroUnidadFuncional, r.desdeMes, r.hastaMes, r.meses, str(r.deudaMaxima))
+               for r in A.arrears_streaks(ledger["bills"]).collect()}
+    assert streaks == {(1, 6, 6, 1, "220.00"), (2, 5, 7, 3, "1230.00")}
+    aging = {r.numeroUnidadFuncional: (r.meses, r.tramo) for r in A.debt_aging(ledger["bills"]).collect()}
+    assert aging == {1: (0, "al dia"), 2: (3, "2-3")}
+
+
+def test_bill_keys_match_folded_bills(ledger):
+    keys = B.bill_keys(ledger["units"], ledger["periods"], ledger["schedule"])
+    folded = ledger["bills"].select(*B.BILL_KEY)
+    assert keys.exceptAll(folded).count() == 0 and folded.exceptAll(keys).count() == 0
