@@ -1,10 +1,9 @@
 import os
-import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-from prorrata.session import DEFAULT_CONF
+from prorrata.session import DEFAULT_CONF, shared_dir
 
 
 @pytest.fixture(scope="session")
@@ -15,10 +14,7 @@ def spark():
         builder = builder.config(k, v)
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
-        path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        session.conf.set("spark.checkpoint.dir", path)
-        session.sparkContext.setCheckpointDir(path)
+    shared_dir(session)
     yield session
 
 
