@@ -44,26 +44,38 @@ def boilerplate_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     return spread.where(~near).select("line", "first_place").union(exact.select("line", "first_place"))
 
 
-def remove_boilerplate(docs: DataFrame, min_sites: int = 5, doc_id: str = "doc_id", text: str = "text",
+def boilerplate_places(docs: DataFrame, min_sites: int = 5, doc_id: str = "doc_id", text: str = "text",
                        site: str = "source") -> DataFrame:
-    """Take lines that stand on `min_sites` or more sites out of the documents.
+    """Where documents have lines that `min_sites` or more sites carry.
 
-    A line's first occurrence, in the document with the smallest id, stays, so that nothing
-    vanishes from the corpus. Lines are compared without the white space around them; blank
-    lines stay. Returns one row per row of `docs`: `doc_id`, `text` (null if it was, empty if
-    every line went), `n_lines` and `n_removed`. Rows that repeat an id are treated alike.
-    Other columns are ignored; an empty table gives an empty result.
+    A line's first occurrence, in the document with the smallest id, is left out, so that
+    taking the lines away makes nothing vanish from the corpus. Returns `doc_id` and
+    `places`, the numbers of its lines from 0, for documents that have any.
     """
-    known = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(site).cast("string").alias("site"))
-    lines = (known.select("doc_id", "site", F.posexplode(F.transform(_lines(F.col("text")), _line_key)).alias("pos", "line"))
+    lines = (docs.select(F.col(doc_id).alias("doc_id"), F.col(site).cast("string").alias("site"),
+                         F.posexplode(F.transform(_lines(F.col(text)), _line_key)).alias("pos", "line"))
              .where("line is not null").select("line", "site", F.struct("doc_id", "pos").alias("place")))
-    spread = boilerplate_lines(lines, min_sites)
-    removed = (lines.join(spread, "line").where("place != first_place")
-               .groupBy(F.col("place.doc_id").alias("doc_id")).agg(F.collect_set("place.pos").alias("removed")))
-    gone = F.coalesce("removed", F.array().cast("array<int>"))
-    kept = F.filter(_lines(F.col("text")), lambda _, i: ~F.array_contains(gone, i))
-    return known.join(removed, "doc_id", "left").select(
-        "doc_id",
-        F.when(F.size(gone) == 0, F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
-        F.coalesce(F.size(_lines(F.col("text"))), F.lit(0)).alias("n_lines"),
-        F.size(gone).alias("n_removed"))
+    return (lines.join(boilerplate_lines(lines, min_sites), "line").where("place != first_place")
+            .groupBy(F.col("place.doc_id").alias("doc_id")).agg(F.collect_set("place.pos").alias("places")))
+
+
+def without_lines(text: Column, places: Column) -> Column:
+    """The text without the lines at the given places; unchanged if `places` is null."""
+    kept = F.filter(_lines(text), lambda _, i: ~F.array_contains(places, i))
+    return F.when(places.isNull(), text).otherwise(F.array_join(kept, "\n"))
+
+
+def remove_boilerplate(docs: DataFrame, min_sites: int = 5, doc_id: str = "doc_id", text: str = "text",
+                       site: str = "source") -> DataFrame:
+    """Take the lines that `boilerplate_places` finds out of the documents.
+
+    Lines are compared without the white space around them; blank lines stay. Returns one
+    row per row of `docs`: `doc_id`, `text` (null if it was, empty if every line went),
+    `n_lines` and `n_removed`. Rows that repeat an id are treated alike. Other columns are
+    ignored; an empty table gives an empty result.
+    """
+    known = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    found = known.join(boilerplate_places(docs, min_sites, doc_id, text, site), "doc_id", "left")
+    return found.select("doc_id", without_lines(F.col("text"), F.col("places")).alias("text"),
+                        F.coalesce(F.size(_lines(F.col("text"))), F.lit(0)).alias("n_lines"),
+                        F.coalesce(F.size("places"), F.lit(0)).alias("n_removed"))

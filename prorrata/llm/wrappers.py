@@ -16,7 +16,7 @@ from __future__ import annotations
 import html as entities
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
 from functools import reduce
 
@@ -221,10 +221,10 @@ def learn_wrappers(pages: DataFrame, rounds: int = 2, fan_in: int = 64) -> DataF
     return found
 
 
-def extract_main_text(pages: DataFrame, wrappers: DataFrame, key: str = "page_id") -> DataFrame:
-    """The article of each page: the key and `text`.
+def extract_main_text(pages: DataFrame, wrappers: DataFrame, keys: Sequence[str] = ("page_id",)) -> DataFrame:
+    """The article of each page: the key columns and `text`.
 
-    `pages` has the key, `host` and `html`, `wrappers` the result of `learn_wrappers`. Menus,
+    `pages` has the keys, `host` and `html`, `wrappers` the result of `learn_wrappers`. Menus,
     headers, footers, sidebars, notices, adverts, forms and comments are left out and
     character references decoded. A null or empty page, and one without text, gives an empty text.
     """
@@ -237,5 +237,5 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame, key: str = "page_id
         return pd.Series([main_text(*row) for row in zip(html, map(set, article), map(set, other))], dtype=object)
 
     chosen = wrappers.select("host", slots("wrapper").alias("slots")).select("host", "slots.*")
-    known = pages.select(key, F.coalesce("host", F.lit("")).alias("host"), "html")
-    return known.join(chosen, "host").select(key, extract("html", "article", "other").alias("text"))
+    known = pages.select(*keys, F.coalesce("host", F.lit("")).alias("host"), "html")
+    return known.join(chosen, "host").select(*keys, extract("html", "article", "other").alias("text"))
