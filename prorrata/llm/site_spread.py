@@ -23,7 +23,7 @@ def _lines(text: Column) -> Column:
 
 def _line_key(line: Column) -> Column:
     """Hash of a line without the white space around it; null for a line that has nothing else."""
-    bare = F.regexp_replace(line, r"^\s+|\s+$", "")
+    bare = F.btrim(line, F.lit(" \t\r\f\v"))
     return F.when(bare != "", F.xxhash64(bare))
 
 
@@ -55,6 +55,7 @@ def boilerplate_places(docs: DataFrame, min_sites: int = 5, doc_id: str = "doc_i
     lines = (docs.select(F.col(doc_id).alias("doc_id"), F.col(site).cast("string").alias("site"),
                          F.posexplode(F.transform(_lines(F.col(text)), _line_key)).alias("pos", "line"))
              .where("line is not null").select("line", "site", F.struct("doc_id", "pos").alias("place")))
+    lines = store(lines, "lines")
     return (lines.join(boilerplate_lines(lines, min_sites), "line").where("place != first_place")
             .groupBy(F.col("place.doc_id").alias("doc_id")).agg(F.collect_set("place.pos").alias("places")))
 
