@@ -9,11 +9,11 @@ from prorrata.session import store
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Give every linked node the smallest node that it can reach.
+    """Find the smallest node that every linked node can reach.
 
     `links` has the columns `a` and `b`, in any direction, with repeats, loops and nulls
-    allowed (a link with a null end is no link). Returns `node` and `component`. Nodes
-    without a link to another node are not listed.
+    allowed (a link with a null end is no link). Returns `node` and `component` for every node
+    that reaches a smaller one; any other node is its own component.
 
     Each pass hangs a node's larger neighbours on its smallest one, then does the same
     seen from below, so that every component shrinks to a star around its smallest node

@@ -8,6 +8,7 @@ host and path with multinomial naive Bayes, trained on labelled URLs.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
@@ -107,21 +108,33 @@ def train_url_model(urls: DataFrame, url: str = "url", unwanted: Column | None =
 
     `unwanted` labels the URLs, null for unlabelled ones; without it a URL is unwanted if a
     word of `UNWANTED_WORDS` stands alone in its host. The model keeps the `max_words` most
-    frequent words, counted over the whole table.
+    frequent words, counted over the whole table. A host name that falls apart into words
+    known from paths and word lists counts as these words.
     """
     host, path = url_parts(F.col(url))
     if unwanted is None:
         unwanted = F.arrays_overlap(_tokens(host), F.array(*map(F.lit, UNWANTED_WORDS)))
-    counted = (urls.select(unwanted.cast("boolean").alias("bad"), F.explode(F.concat(_tokens(host), _tokens(path))).alias("word"))
-               .groupBy("word").agg(F.count("*").alias("n"), F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good"))
-               .orderBy(F.desc("n"), "word").limit(max_words).collect())
+    tokens = F.concat(F.transform(_tokens(host), lambda w: F.struct(w.alias("word"), F.lit(0).alias("in_path"))),
+                      F.transform(_tokens(path), lambda w: F.struct(w.alias("word"), F.lit(1).alias("in_path"))))
+    counted = (urls.select(unwanted.cast("boolean").alias("bad"), F.inline(tokens)).groupBy("word")
+               .agg(F.count("*").alias("n"), F.sum("in_path").alias("in_path"), F.count_if("bad").alias("bad"),
+                    F.count_if(~F.col("bad")).alias("good")).orderBy(F.desc("n"), "word").limit(max_words).collect())
     rated = urls.agg(F.count_if(unwanted).alias("bad"), F.count_if(~unwanted).alias("good")).first()
-    counts = dict.fromkeys(COMMON_WORDS + UNWANTED_WORDS, 1)
+
+    words = dict.fromkeys(COMMON_WORDS + UNWANTED_WORDS, 1) | {r.word: r.in_path for r in counted if r.in_path}
+    by_words = UrlModel(words, {}, 0.0)
+    counts, bad, good = Counter(words), Counter(), Counter()
     for row in counted:
-        counts[row.word] = counts.get(row.word, 0) + row.n
-    bad = sum(r.bad for r in counted) + len(counted)
-    good = sum(r.good for r in counted) + len(counted)
-    odds = {r.word: log((r.bad + 1) / bad) - log((r.good + 1) / good) for r in counted if r.bad + r.good}
+        pieces = by_words.split(row.word)
+        if not all(len(piece) > 2 and piece in words for piece in pieces):
+            pieces = [row.word]
+        for piece in pieces:
+            counts[piece] += row.n - row.in_path
+            bad[piece] += row.bad
+            good[piece] += row.good
+    seen = set(+bad) | set(+good)
+    all_bad, all_good = bad.total() + len(seen), good.total() + len(seen)
+    odds = {w: log((bad[w] + 1) / all_bad) - log((good[w] + 1) / all_good) for w in seen}
     return UrlModel(counts, odds, log((rated.bad + 1) / (rated.good + 1)))
 
 
