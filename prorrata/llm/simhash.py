@@ -23,6 +23,8 @@ from prorrata.session import store
 HASH_SEED = 42
 #: Hashes whose bits are counted at once, which bounds memory for texts of any length.
 COUNTED_AT_ONCE = 1 << 16
+#: Bits of a block mask beyond those that number the fingerprints: one chance meeting in 2^4 rows.
+SPARE_BITS = 4
 
 
 def fingerprint(text: str | None, shingle_words: int) -> int:
@@ -62,11 +64,11 @@ def _block_masks(distance: int, fingerprints: int) -> list[int]:
     """Masks of which any two fingerprints within `distance` bits agree on at least one.
 
     The bits are cut into `distance + shared` blocks; at most `distance` of them can differ,
-    so `shared` blocks agree. `shared` is chosen so that a mask has about as many bits as it
-    takes to tell the fingerprints apart, which keeps the number of chance meetings in
-    proportion to the table at every size.
+    so `shared` blocks agree. `shared` is chosen so that a mask has some bits more than it
+    takes to tell the fingerprints apart, which keeps chance meetings rare at every size.
     """
-    shared = next((s for s in range(1, 8) if 64 * s / (distance + s) >= log2(max(fingerprints, 2))), 8)
+    wanted = log2(max(fingerprints, 2)) + SPARE_BITS
+    shared = next((s for s in range(3, 8) if 64 * s / (distance + s) >= wanted), 8)
     edges = [64 * i // (distance + shared) for i in range(distance + shared + 1)]
     blocks = [(1 << hi) - (1 << lo) for lo, hi in zip(edges, edges[1:])]
     masks = [sum(chosen) for chosen in combinations(blocks, shared)]
@@ -80,8 +82,8 @@ def _close(a: str, b: str, distance: int) -> Column:
 def link_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
     """Group the distinct values of the column `print` that chains of close pairs connect.
 
-    Returns `print` and `group` (the smallest fingerprint of its group, unsigned order not
-    implied) for every fingerprint that has a partner. Two steps keep a large family of
+    Returns `print` and `group`, the smallest fingerprint of its group as a signed number, where
+    these differ; any other fingerprint is its own group. Two steps keep a large family of
     copies from being paired with itself: every member of a block is first compared with
     the block's smallest fingerprint only, and after grouping by these links, only members
     of different groups that meet in a block are compared.
