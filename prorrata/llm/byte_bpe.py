@@ -167,5 +167,9 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, doc_id: str = "doc_id"
     Whole texts are encoded, without special tokens. `decoded` equals the text's UTF-8 bytes.
     Null and empty texts have no ids. Other columns of `docs` are ignored.
     """
-    ids = docs.select(F.col(doc_id).alias("doc_id"), encode_column(F.col(text), vocabulary).alias("token_ids"))
-    return ids.withColumn("decoded", decode_column(F.col("token_ids"), vocabulary))
+    @F.pandas_udf("token_ids array<int>, decoded binary")
+    def both(texts: pd.Series) -> pd.DataFrame:
+        ids = [vocabulary.encode(t) for t in texts]
+        return pd.DataFrame({"token_ids": ids, "decoded": list(map(vocabulary.decode, ids))}, dtype=object)
+
+    return docs.select(F.col(doc_id).alias("doc_id"), both(F.col(text)).alias("found")).select("doc_id", "found.*")
