@@ -35,7 +35,7 @@ LOW_RATE = "0.02"    # after the previous bill's first due date only
 UNIT = ["idConsorcio", "numeroUnidadFuncional"]
 PERIOD = ["idConsorcio", "anio", "mes"]
 BILL_KEY = ["idConsorcio", "numeroUnidadFuncional", "anio", "mes"]
-MONEY = "decimal(12,2)"
+MONEY = "decimal(24,2)"  # the credit of an account that pays for many units passes ten digits
 BILL_COLUMNS = ["idConsorcio", "numeroUnidadFuncional", "anio", "mes", "fechaEmision", "fechaPrimerVenc",
                 "fechaSegundoVenc", "saldoAnterior", "pagoRecibido", "deuda", "interesPorMora",
                 "expensasOrdinarias", "expensasExtraordinarias", "totalAPagar"]
@@ -248,12 +248,12 @@ def bill_history(units: DataFrame, periods: DataFrame, headers: DataFrame, payme
         per_unit = per_unit.join(seed, UNIT, "left")
     else:
         per_unit = per_unit.withColumn("seed", F.lit(None).cast(
-            "struct<k:int,tot:decimal(12,2),v1:date,v2:date>"))
+            f"struct<k:int,tot:{MONEY},v1:date,v2:date>"))
 
+    amounts = ("saldoAnterior", "pagoRecibido", "deuda", "interesPorMora", "expensasOrdinarias",
+               "expensasExtraordinarias", "totalAPagar")
     out_type = ("array<struct<anio:int,mes:int,fechaEmision:date,fechaPrimerVenc:date,fechaSegundoVenc:date,"
-                "saldoAnterior:decimal(12,2),pagoRecibido:decimal(12,2),deuda:decimal(12,2),"
-                "interesPorMora:decimal(12,2),expensasOrdinarias:decimal(12,2),"
-                "expensasExtraordinarias:decimal(12,2),totalAPagar:decimal(12,2)>>")
+                + ",".join(f"{a}:{MONEY}" for a in amounts) + ">>")
     init = F.struct(
         F.coalesce(F.col("seed.k"), F.lit(-10)).cast("int").alias("k"),
         F.coalesce(F.col("seed.tot"), F.lit(0)).cast(MONEY).alias("tot"),

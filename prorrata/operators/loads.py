@@ -227,10 +227,12 @@ def typed_payments(raw: DataFrame) -> DataFrame:
         (~is_digits("id_t", 1, 18), "id de pago invalido"),
         (F.col("importe").isNull(), "importe invalido"),
     ])).withColumn("idPago", F.when(F.col("motivo").isNull(), F.col("id_t").cast("bigint")))
-    df = df.withColumn("_first", first_by(df, ["idPago"]))
+    # Refused lines have no id; each gets a key of its own, or they would all meet in one task.
+    df = df.withColumn("_key", F.coalesce("idPago", -F.col("fila") - 1))
+    df = df.withColumn("_first", first_by(df, ["_key"]))
     return df.withColumn(
         "motivo", F.when(F.col("motivo").isNull() & ~F.col("_first"), F.lit("pago repetido"))
-        .otherwise(F.col("motivo"))).drop("_first")
+        .otherwise(F.col("motivo"))).drop("_first", "_key")
 
 
 def load_payments(raw: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -107,7 +107,10 @@ def expense_forecast(lines: DataFrame, extra_lines: DataFrame | None = None, win
             extra_lines.groupBy("idConsorcio", F.lit("extraordinario").alias("categoria"),
                                 period_index("anio", "mes").alias("k")).agg(F.sum("importe").cast("double").alias("y")))
     span = monthly.groupBy("idConsorcio").agg(F.max("k").alias("k_last"))
-    series = monthly.join(span, "idConsorcio").filter(F.col("k") > F.col("k_last") - window)
+    since = monthly.groupBy("idConsorcio", "categoria").agg(F.min("k").alias("k_first")).join(span, "idConsorcio")
+    months = since.select("idConsorcio", "categoria", "k_last", F.explode(F.sequence(
+        F.greatest("k_first", F.col("k_last") - window + 1), "k_last")).alias("k"))
+    series = months.join(monthly, ["idConsorcio", "categoria", "k"], "left").fillna(0.0, ["y"])
     w = Window.partitionBy("idConsorcio", "categoria").orderBy(F.col("k").desc())
     recent = series.withColumn("_r", F.row_number().over(w))
     stats = recent.groupBy("idConsorcio", "categoria", "k_last").agg(

@@ -43,8 +43,9 @@ def files_to_statement(spark: SparkSession, raw_dir: str, warehouse: str | None
     led.payments = read("pago_cargado")
     bill_months_resumable(spark, led, f"{wh}/facturacion", first, last, due_days)
     links = read_links(spark, f"{wh}/facturacion")
-    flagged = B.flag_known_payments(B.with_links(led.payments, links), led.units).drop("marcadoAhora")
-    flagged.write.mode("overwrite").parquet(f"{wh}/pago")
+    # Marking skips payments that have a bill, so it comes before the links are set.
+    marked = B.flag_known_payments(led.payments, led.units).drop("marcadoAhora")
+    B.with_links(marked, links).write.mode("overwrite").parquet(f"{wh}/pago")
     statement = financial_statement(led.periods, led.headers, led.payments, read("unidad_funcional"))
     statement.write.mode("overwrite").parquet(f"{wh}/estado_financiero")
     return read("estado_financiero").select(*STATEMENT_COLUMNS)

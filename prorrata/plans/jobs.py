@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from prorrata.functions.dates import MONTHS_ES
 from prorrata.operators import analytics as A
 from prorrata.operators import billing as B
 from prorrata.operators import checks as C
@@ -26,11 +27,12 @@ from prorrata.operators.calendar import business_calendar as _calendar
 from prorrata.operators.calendar import month_range
 from prorrata.operators.statement import financial_statement as _statement
 from prorrata.plans.ledger import (
-    DEFAULT_DUE_DAYS, DEFAULT_FIRST_MONTH, DEFAULT_LAST_MONTH, bill_span, load_ledger,
+    DEFAULT_DUE_DAYS, DEFAULT_FIRST_MONTH, DEFAULT_LAST_MONTH, Billing, Ledger, bill_schedule, bill_span, load_ledger,
 )
 from prorrata.sources.api import parse_fx_quotes as _fx
 from prorrata.sources.api import parse_holidays as _holidays
 from prorrata.sources.api import rate_value, rates_at_month_end
+from prorrata.session import new_run_dir
 from prorrata.sources.raw import read_raw
 
 TARGET_MONTH = DEFAULT_LAST_MONTH
@@ -154,42 +156,88 @@ def prorate_expenses(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def carry_balances(spark: SparkSession, raw_dir: str) -> DataFrame:
     led, prior, _ = _state_before_target(spark, raw_dir)
-    return B.carry_balances(led.units, led.periods, prior.bills, prior.links, *TARGET_MONTH).select(
-        "idConsorcio", "numeroUnidadFuncional", "saldoAnterior", "pagoRecibido", "deuda", "base", "tienePrevio")
+    return _as_contracted(B.carry_balances(led.units, led.periods, prior.bills, prior.links, *TARGET_MONTH).select(
+        "idConsorcio", "numeroUnidadFuncional", "saldoAnterior", "pagoRecibido", "deuda",
+        F.col("base").cast("decimal(14,3)").alias("base"), "tienePrevio"))
 
 
 def late_interest(spark: SparkSession, raw_dir: str) -> DataFrame:
     led, prior, (issue, _, _) = _state_before_target(spark, raw_dir)
     balances = B.carry_balances(led.units, led.periods, prior.bills, prior.links, *TARGET_MONTH)
-    return B.late_interest(balances, issue)
+    return _as_contracted(B.late_interest(balances, issue))
 
 
 def generate_bills(spark: SparkSession, raw_dir: str) -> DataFrame:
     led, prior, dates = _state_before_target(spark, raw_dir)
-    return B.generate_bills(led.units, led.periods, led.headers, prior.bills, prior.links, *TARGET_MONTH, *dates)
+    return _as_contracted(B.generate_bills(led.units, led.periods, led.headers, prior.bills, prior.links, *TARGET_MONTH, *dates))
 
 
-def run_monthly_billing(led, bills: DataFrame, links: DataFrame, new_bills: DataFrame):
-    """One billing run on stored state: add the new bills, mark known payments, apply them.
+def _as_contracted(bills: DataFrame) -> DataFrame:
+    """Amounts as decimal(12,2), the type that receivers of a single month's bills expect."""
+    return bills.select(*[F.col(c).cast("decimal(12,2)").alias(c) if t.startswith("decimal(24,2") else F.col(c)
+                          for c, t in bills.dtypes])
 
-    Returns (bills, payments with flags, links).
-    """
-    all_bills = bills.unionByName(new_bills)
-    flagged = B.flag_known_payments(B.with_links(led.payments, links), led.units)
-    return all_bills, flagged, B.apply_payments(flagged, led.units, all_bills, links)
 
+def run_monthly_billing(led: Ledger, prior: Billing, anio: int, mes: str, dates: tuple, target: str,
+                        buildings: list[int] | None = None) -> DataFrame:
+    """Bill one month, mark known payments, apply them to bills, and write all of it below `target`.
 
-def monthly_billing(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Bill TARGET_MONTH on top of the stored history, then mark and apply payments."""
-    led, prior, dates = _state_before_target(spark, raw_dir)
-    new = B.generate_bills(led.units, led.periods, led.headers, prior.bills, prior.links, *TARGET_MONTH, *dates)
-    bills, _, _ = run_monthly_billing(led, prior.bills, prior.links, new)
-    y, m = TARGET_MONTH
-    return bills.filter((F.col("anio") == y) & (F.col("mes") == m))
+    `mes` is a Spanish month name; an unknown one is error -10. Buildings without the period
+    are skipped, and error -11 is raised when none has it. Writes the tables `factura`, `pago`,
+    `pago_factura`, `consorcio_omitido` (the skipped buildings) and `resumen` (the number of
+    payments marked). Returns all bills of the month.
+    """
+    name = mes.strip().lower()
+    if name not in MONTHS_ES:
+        raise ValueError(f"error -10: {mes!r} is not a month")
+    month = MONTHS_ES.index(name) + 1
+    spark = led.payments.sparkSession
+    skipped = B.buildings_without_period(led.buildings, led.periods, anio, month)
+    asked = led.buildings.filter(F.col("fechaBaja").isNull()).select("idConsorcio")
+    if buildings is not None:
+        asked, skipped = (df.filter(F.col("idConsorcio").isin(buildings)) for df in (asked, skipped))
+    if asked.join(skipped, "idConsorcio", "left_anti").isEmpty():
+        raise ValueError(f"error -11: no building has the period {anio}-{name}")
+
+    new = B.generate_bills(led.units, led.periods, led.headers, prior.bills, prior.links, anio, month, *dates,
+                           buildings=buildings)
+    # Marking skips payments that have a bill, so it comes before earlier links are set.
+    flagged = B.flag_known_payments(led.payments, led.units)
+
+    def write(df: DataFrame, table: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{target}/{table}")
+        return spark.read.parquet(f"{target}/{table}")
+
+    bills = write(prior.bills.unionByName(new), "factura")
+    flagged = write(flagged, "pago_marcado")
+    links = write(B.apply_payments(flagged, led.units, bills, prior.links),
+                  "pago_factura")
+    write(B.with_links(flagged.drop("marcadoAhora"), links), "pago")
+    write(skipped, "consorcio_omitido")
+    marked = flagged.filter("marcadoAhora").join(prior.links.select("idPago"), "idPago", "left_anti")
+    write(marked.agg(F.count("*").alias("pagosMarcados")), "resumen")
+    return bills.filter((F.col("anio") == anio) & (F.col("mes") == month))
+
+
+def monthly_billing(spark: SparkSession, raw_dir: str, anio: int = TARGET_MONTH[0], mes: str = MONTHS_ES[TARGET_MONTH[1] - 1],
+                    days: tuple[int, int, int] = (5, 10, 25), buildings: list[int] | None = None,
+                    target: str | None = None) -> DataFrame:
+    """Bill one month with the same issue and due days in every month, on top of the months before it."""
+    led = load_ledger(spark, raw_dir)
+    month = MONTHS_ES.index(mes.strip().lower()) + 1 if mes.strip().lower() in MONTHS_ES else 1
+    earlier = [(y, m, *(dt.date(y, m, d) for d in days))
+               for y, m in month_range(DEFAULT_FIRST_MONTH, _previous_month(anio, month))]
+    schedule = spark.createDataFrame(earlier, "anio int, mes int, fechaEmision date, fechaPrimerVenc date, fechaSegundoVenc date")
+    return run_monthly_billing(led, bill_schedule(led, schedule), anio, mes, tuple(dt.date(anio, month, d) for d in days),
+                               target or new_run_dir(spark, "monthly-billing"), buildings)
 
 
-def monthly_billing_with_holidays(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return monthly_billing(spark, raw_dir)
+def monthly_billing_with_holidays(spark: SparkSession, raw_dir: str, target: str | None = None) -> DataFrame:
+    """As `monthly_billing`, with issue and due dates moved to business days."""
+    led, prior, dates = _state_before_target(spark, raw_dir)
+    bills = run_monthly_billing(led, prior, TARGET_MONTH[0], MONTHS_ES[TARGET_MONTH[1] - 1], dates,
+                                target or new_run_dir(spark, "monthly-billing"))
+    return _as_contracted(bills)
 
 
 def billing_history(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -178,7 +178,11 @@ def bill_span(spark: SparkSession, ledger: Ledger, first=DEFAULT_FIRST_MONTH, la
     Equals running the monthly billing job once per month from no bills; computed
     for all months in one plan.
     """
-    schedule = billing_schedule(spark, ledger.holidays, month_range(first, last), *due_days)
+    return bill_schedule(ledger, billing_schedule(spark, ledger.holidays, month_range(first, last), *due_days))
+
+
+def bill_schedule(ledger: Ledger, schedule: DataFrame) -> Billing:
+    """Bills and payment links of the months and dates in `schedule`, starting with no bills."""
     bills = B.bill_history(ledger.units, ledger.periods, ledger.headers, ledger.payments, schedule)
     links = B.links_for_bills(ledger.payments, ledger.units, B.bill_keys(ledger.units, ledger.periods, schedule))
     return Billing(schedule=schedule, bills=bills, links=links)
