@@ -14,5 +14,5 @@ from prorrata.functions.numbers import (
 )
 from prorrata.functions.dates import (
     MONTHS_ES, month_number, month_name, period_index, period_label, parse_date_dmy,
-    week_of_year, index_year, index_month,
+    utc_date, week_of_year, index_year, index_month,
 )

@@ -47,6 +47,11 @@ def parse_date_dmy(c) -> Column:
     return F.when(s.rlike("^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"), F.try_to_date(s, "d/M/yyyy"))
 
 
+def utc_date(c) -> Column:
+    """UTC date of a timestamp, whatever the session's time zone."""
+    return F.to_date(F.to_utc_timestamp(_col(c), F.current_timezone()))
+
+
 def week_of_year(d) -> Column:
     """Week number where week 1 holds 1 January and weeks start on Sunday."""
     d = _col(d)

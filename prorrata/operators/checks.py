@@ -70,11 +70,11 @@ def unmatched_payments(payments: DataFrame, units: DataFrame) -> DataFrame:
     """Loaded payments whose account belongs to no active unit, summarised per account."""
     known = active_units(units).select(F.col("cuentaOrigen").alias("_c")).filter(
         F.col("_c").isNotNull()).distinct()
-    pay = payments.withColumn("cuentaOrigen", clean("cuentaOrigen"))
-    un = pay.join(known, pay["cuentaOrigen"] == known["_c"], "left_anti")
-    return un.groupBy("cuentaOrigen").agg(
+    # Summed per account first: the join then sees one row for an account with many payments.
+    per_account = payments.groupBy(clean("cuentaOrigen").alias("cuentaOrigen")).agg(
         F.count(F.lit(1)).alias("pagos"), F.sum("importe").cast("decimal(24,3)").alias("total"),
         F.min("fecha").alias("primeraFecha"), F.max("fecha").alias("ultimaFecha"))
+    return per_account.join(known, per_account["cuentaOrigen"] == known["_c"], "left_anti")
 
 
 def shared_accounts(units: DataFrame) -> DataFrame:

@@ -138,16 +138,22 @@ def unit_annexes(raw: DataFrame, buildings: DataFrame) -> tuple[DataFrame, DataF
 
 # ---------------------------------------------------------------- accounts
 
+def accounts_of_units(raw: DataFrame, units: DataFrame, buildings: DataFrame) -> DataFrame:
+    """The accounts file's rows next to the units they name, by building name, floor and door."""
+    listed = _with_building(raw, buildings).select(
+        "idConsorcio", clean("piso").alias("piso"), clean("departamento").alias("departamento"),
+        clean("cuenta").alias("cuenta_t"))
+    return (units.select("idConsorcio", "numeroUnidadFuncional", "piso", "departamento")
+            .join(listed, ["idConsorcio", "piso", "departamento"]))
+
+
 def assign_unit_accounts(raw: DataFrame, units: DataFrame, buildings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Set each unit's bank account from the accounts file, matched by building name,
     floor and door. Several matches: the greatest account wins. Only an all-digit
     current account that differs is replaced."""
     df = raw.withColumn("cuenta_t", clean("cuenta")).withColumn(
         "motivo", F.when(~is_digits("cuenta_t", 22, 22), F.lit("cuenta no tiene 22 digitos")))
-    applied = _with_building(df.filter(F.col("motivo").isNull()), buildings).select(
-        "idConsorcio", clean("piso").alias("piso"), clean("departamento").alias("departamento"), "cuenta_t")
-    winners = (units.select("idConsorcio", "numeroUnidadFuncional", "piso", "departamento")
-               .join(applied, ["idConsorcio", "piso", "departamento"])
+    winners = (accounts_of_units(df.filter(F.col("motivo").isNull()), units, buildings)
                .groupBy("idConsorcio", "numeroUnidadFuncional").agg(F.max("cuenta_t").alias("_winner")))
     joined = units.join(winners, ["idConsorcio", "numeroUnidadFuncional"], "left")
     change = (F.col("_winner").isNotNull() & is_digits("cuentaOrigen")
@@ -218,7 +224,7 @@ def link_people_to_units(raw: DataFrame, people: DataFrame, units: DataFrame,
 def typed_payments(raw: DataFrame) -> DataFrame:
     """Raw payment lines with parsed fields, a reject reason and the winning flag."""
     df = raw.select(
-        "fila", "lote",
+        "fila", "lote", "valor",
         clean("id_pago").alias("id_t"),
         parse_money_es("valor").alias("importe"),
         parse_date_dmy("fecha").alias("fecha_d"),
@@ -263,7 +269,8 @@ def load_expenses(raw: DataFrame, buildings: DataFrame) -> dict[str, DataFrame]:
     """Monthly expense records to periods, expense headers and ordinary lines.
 
     Returns a dict with `periods` (idConsorcio, anio, mes), `headers` (plus
-    subTotalOrdinarios and subTotalExtraOrd), `lines` and `rejects`.
+    subTotalOrdinarios and subTotalExtraOrd), `lines`, `rejects`, and `amounts`, the
+    source row and text behind each line.
     """
     df, used, dupes = _used_expense_records(raw, buildings)
     stack = F.explode(F.array(*[
@@ -285,7 +292,8 @@ def load_expenses(raw: DataFrame, buildings: DataFrame) -> dict[str, DataFrame]:
                        F.lit(0).cast("decimal(12,2)").alias("subTotalExtraOrd")))
     rej = (rejects(df, "raw_expensas").unionByName(rejects(dupes, "raw_expensas"))
            .unionByName(rejects(bad_fields, "raw_expensas", field=F.col("categoria"))))
-    return {"periods": periods, "headers": headers, "lines": lines, "rejects": rej}
+    amounts = fields.filter(F.col("importe") > 0).select("fila", "idConsorcio", "categoria", "texto", "importe")
+    return {"periods": periods, "headers": headers, "lines": lines, "rejects": rej, "amounts": amounts}
 
 
 # ---------------------------------------------------------------- suppliers
@@ -363,17 +371,19 @@ def enrich_expense_lines(lines: DataFrame, suppliers: DataFrame) -> DataFrame:
 
     Candidates are the building's suppliers whose upper-cased type contains the
     line's type. A candidate naming the line's subtype wins, then the lowest company
-    name, then the lowest `fila`. One row per input line.
+    name, then the lowest `fila`. The choice is made once per building and kind of
+    expense. One row per input line.
     """
     key = ["idConsorcio", "anio", "mes", "categoria"]
     sup = suppliers.select("idConsorcio", F.col("fila").alias("s_fila"), F.col("tipoGasto").alias("s_tipo"),
                            F.col("nomEmpresa").alias("s_empresa"), F.col("descripcion").alias("s_desc"))
-    cand = lines.select(*key, "tipoGasto", "subTipoGasto").join(sup, "idConsorcio").filter(
+    kind = ["idConsorcio", "tipoGasto", "subTipoGasto"]
+    cand = lines.select(*kind).distinct().join(sup, "idConsorcio").filter(
         F.upper("s_tipo").contains(F.upper("tipoGasto")))
     sub = F.lower(F.col("subTipoGasto"))
     names_sub = (sub != "") & (F.coalesce(F.lower("s_empresa").contains(sub), F.lit(False))
                                | F.coalesce(F.lower("s_desc").contains(sub), F.lit(False)))
-    winner = cand.groupBy(*key).agg(F.min(F.struct(
+    winner = cand.groupBy(*kind).agg(F.min(F.struct(
         F.when(names_sub, 0).otherwise(1).alias("r0"), F.col("s_empresa").isNull().alias("r1"),
         F.col("s_empresa").alias("r2"), F.col("s_fila").alias("r3"))).alias("w"))
     company = F.col("w.r2")
@@ -383,7 +393,7 @@ def enrich_expense_lines(lines: DataFrame, suppliers: DataFrame) -> DataFrame:
         F.col("subTipoGasto"))
     new_company = F.substring(split_company_left(company), 1, 40)
     new_sub = F.when(has_sep, split_company_right(company)).otherwise(default_sub)
-    out = lines.join(winner, key, "left")
+    out = lines.join(winner, kind, "left")
     matched = F.col("w").isNotNull() & company.isNotNull()
     return out.select(
         *key[:3], "categoria", "tipoGasto",

@@ -67,14 +67,16 @@ def _fit(train: DataFrame):
 def delinquency_risk(bills: DataFrame, links: DataFrame, units: DataFrame, people_links: DataFrame) -> DataFrame:
     """Probability that each active unit carries debt next month, from its latest bill.
 
-    Trained on every pair of consecutive billed months in the history.
+    Trained on every pair of consecutive billed months in the history. A unit that was
+    never billed is scored as one without debt or payments; its base month is null.
     """
     feats = risk_features(bills, links, units, people_links)
     train = feats.filter(F.col("deuda_siguiente").isNotNull())
     assembler, model = _fit(train)
     w = Window.partitionBy(*UNIT).orderBy(F.col("k").desc())
-    latest = (feats.join(active_units(units).select(*UNIT), UNIT, "left_semi")
-              .withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r"))
+    last_bill = feats.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r", "coeficiente")
+    latest = (active_units(units).select(*UNIT, F.col("coeficiente").cast("double").alias("coeficiente"))
+              .join(last_bill, UNIT, "left").fillna(0.0, RISK_FEATURES))
     scored = model.transform(assembler.transform(latest))
     prob = vector_to_array("probability")[1]
     return scored.select(

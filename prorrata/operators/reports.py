@@ -271,27 +271,36 @@ def top_debtors_per_building(bills: DataFrame, people: DataFrame, links: DataFra
 
 # ---------------------------------------------------------------- payment intervals
 
-def payment_intervals(bills: DataFrame, links: DataFrame, units: DataFrame, buildings: DataFrame,
+#: Payments of one unit and day that one row stands for until the rows are spread over tasks.
+INTERVAL_PIECE = 10_000
+
+
+def payment_intervals(charges: DataFrame, links: DataFrame, units: DataFrame, buildings: DataFrame,
                       building: int | None = None, start=None, end=None) -> DataFrame:
     """Days between each unit's consecutive payments on bills with ordinary charges.
 
+    `charges` has `expensasOrdinarias` per bill key: bills, or the prorated expenses.
     Payments are counted per (unit, day) first; only the list of payment days of a
     unit is ordered, so a unit that receives a large share of all payments (a
     trust account) never sorts its payments in one task. A day with n payments
     gives one row against the previous payment day and n - 1 rows of 0 days.
     """
-    pay = links.join(bills.filter(F.col("expensasOrdinarias") > 0).select(*BILL_KEY), BILL_KEY, "left_semi")
+    pay = links
     if building is not None:
         pay = pay.filter(F.col("idConsorcio") == building)
     if start is not None:
         pay = pay.filter(F.col("fecha") >= F.lit(start))
     if end is not None:
         pay = pay.filter(F.col("fecha") <= F.lit(end))
-    days = pay.groupBy(*UNIT, "fecha").agg(F.count(F.lit(1)).alias("n"))
+    days = (pay.groupBy(*BILL_KEY, "fecha").agg(F.count(F.lit(1)).alias("n"))
+            .join(charges.filter(F.col("expensasOrdinarias") > 0).select(*BILL_KEY), BILL_KEY, "left_semi"))
     w = Window.partitionBy(*UNIT).orderBy("fecha")
     days = days.withColumn("anterior", F.lag("fecha").over(w))
-    rows = days.select(*UNIT, "fecha", F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))).alias("i"),
-                       "anterior")
+    pieces = days.select(*UNIT, "fecha", "n", "anterior", F.explode(
+        F.sequence(F.lit(1).cast("long"), F.col("n"), F.lit(INTERVAL_PIECE).cast("long"))).alias("i"))
+    last = F.least("n", F.col("i") + (INTERVAL_PIECE - 1))
+    rows = pieces.repartition(*UNIT, "fecha", "i").select(
+        *UNIT, "fecha", "anterior", F.explode(F.sequence("i", last)).alias("i"))
     rows = rows.withColumn("FechaPagoAnterior", F.when(F.col("i") == 1, F.col("anterior")).otherwise(F.col("fecha")))
     info = units.select(*UNIT, "piso", "departamento").join(
         buildings.select("idConsorcio", F.col("nombre").alias("Consorcio")), "idConsorcio", "left")

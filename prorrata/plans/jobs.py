@@ -17,6 +17,7 @@ from prorrata.functions.dates import MONTHS_ES
 from prorrata.operators import analytics as A
 from prorrata.operators import billing as B
 from prorrata.operators import checks as C
+from prorrata.operators import followup as N
 from prorrata.operators import loads as L
 from prorrata.operators import models as M
 from prorrata.operators import protect as X
@@ -304,7 +305,8 @@ def top_debtors_per_building(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def payment_intervals(spark: SparkSession, raw_dir: str) -> DataFrame:
     led, b = _billing(spark, raw_dir)
-    return R.payment_intervals(b.bills, b.links, led.units, led.buildings)
+    charges = B.prorate_expenses(led.units, led.periods, led.headers)
+    return R.payment_intervals(charges, b.links, led.units, led.buildings)
 
 
 def period_labels(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -341,8 +343,8 @@ def unlinked_units(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def unit_account_history(spark: SparkSession, raw_dir: str) -> DataFrame:
-    _, b = _billing(spark, raw_dir)
-    return A.unit_account_history(b.bills, b.links)
+    led, b = _billing(spark, raw_dir)
+    return A.unit_account_history(b.bills, A.applied_per_bill(led.payments, led.units))
 
 
 def building_month_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -356,8 +358,8 @@ def collection_rate(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def debt_aging(spark: SparkSession, raw_dir: str) -> DataFrame:
-    _, b = _billing(spark, raw_dir)
-    return A.debt_aging(b.bills)
+    led, b = _billing(spark, raw_dir)
+    return A.debt_aging(b.bills, keys=B.bill_keys(led.units, led.periods, b.schedule))
 
 
 def arrears_streaks(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -377,13 +379,12 @@ def supplier_spend(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def late_payments(spark: SparkSession, raw_dir: str) -> DataFrame:
     _, b = _billing(spark, raw_dir)
-    return A.late_payments(b.bills, b.links)
+    return A.late_payments(b.schedule, b.links)
 
 
 def usd_monthly_collections(spark: SparkSession, raw_dir: str) -> DataFrame:
     led, b = _billing(spark, raw_dir)
-    months = b.links.select(F.year("fecha").alias("anio"), F.month("fecha").alias("mes")).distinct()
-    return A.usd_monthly_collections(b.links, rates_at_month_end(led.quotes, months))
+    return A.usd_monthly_collections(b.links, rates_at_month_end(led.quotes, b.schedule))
 
 
 def batch_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -416,6 +417,33 @@ def expense_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
     return M.expense_forecast(led.lines, led.extra_lines)
 
 
+# ---------------------------------------------------------------- follow-up
+
+def billing_notices(spark: SparkSession, raw_dir: str, target: str | None = None) -> DataFrame:
+    """Write the notice of every bill below `target` and return the notices as written."""
+    led, b = _billing(spark, raw_dir)
+    notices = N.billing_notices(b.bills, led.buildings, led.units, led.lines, led.extra_lines, led.people, led.links)
+    path = f"{target or new_run_dir(spark, 'notices')}/aviso"
+    notices.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def misread_amounts(spark: SparkSession, raw_dir: str, factor: int = 20) -> DataFrame:
+    led = load_ledger(spark, raw_dir)
+    return N.misread_amounts(L.typed_payments(led.raw("raw_pagos")), led.expense_amounts, factor)
+
+
+def bills_as_issued(spark: SparkSession, raw_dir: str) -> DataFrame:
+    led, b = _billing(spark, raw_dir)
+    return N.bills_as_issued(b.bills, led.units, led.periods, led.headers, led.payments, b.schedule)
+
+
+def account_match_suggestions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    led = load_ledger(spark, raw_dir)
+    return N.account_match_suggestions(C.unmatched_payments(led.payments, led.units), led.raw("raw_uf_cuentas"), led.units,
+                                       led.buildings)
+
+
 # ---------------------------------------------------------------- column protection
 
 def _passphrase(spark: SparkSession, passphrase: str | None) -> str:

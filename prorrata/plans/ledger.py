@@ -106,6 +106,10 @@ class Ledger:
     def raw_lines(self) -> DataFrame:
         return self._expenses["lines"]
 
+    @cached_property
+    def expense_amounts(self) -> DataFrame:
+        return self._expenses["amounts"]
+
     @cached_property
     def lines(self) -> DataFrame:
         return L.enrich_expense_lines(self.raw_lines, self.suppliers)

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from prorrata.functions import utc_date
+
 
 def parse_fx_quotes(raw: DataFrame) -> DataFrame:
     """Selling rate of each stored response; 0.00 when it failed or has no numeric `venta`.
@@ -21,7 +23,7 @@ def parse_fx_quotes(raw: DataFrame) -> DataFrame:
     parsed = F.from_json(text, "venta decimal(38,10)").getField("venta")
     venta = F.when(is_object & numeric, F.round(parsed, 2).try_cast("decimal(18,2)"))
     out = raw.select(
-        "fila", "consultado", F.to_date("consultado").alias("fecha"),
+        "fila", "consultado", utc_date("consultado").alias("fecha"),
         F.coalesce(venta, F.lit(0)).cast("decimal(18,2)").alias("venta"))
     return out.withColumn("valida", F.col("venta") > 0)
 
