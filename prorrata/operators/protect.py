@@ -4,18 +4,19 @@ Values are encrypted with AES-256-GCM inside Spark (`aes_encrypt`), with the
 table, the row key and the column name as additional authenticated data, so a
 ciphertext moved to another row or column fails to decrypt. The key is derived
 from the passphrase with salted PBKDF2 on the driver; only the derived key enters
-the plan, and the session redacts it from plan strings and logs. NULL stays NULL.
+the plan, and `hide_keys` has the session redact it from plan strings and logs. NULL stays NULL.
 """
 
 from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PBKDF2_ROUNDS = 200_000
-DEFAULT_SALT = b"prorrata-column-protection"
+REDACTION = "spark.sql.redaction.string.regex"
+KEY_PATTERN = "(?i)[0-9a-f]{64}"
 
 # Protected columns per table, the row key columns, and the clear type of each column.
 PROTECTED = {
@@ -29,7 +30,16 @@ class DecryptionError(RuntimeError):
     """Raised when any protected value fails to decrypt; nothing is written."""
 
 
-def derive_key(passphrase: str, salt: bytes = DEFAULT_SALT) -> str:
+def hide_keys(spark: SparkSession) -> None:
+    """Have the session redact derived keys, beside whatever it redacts already."""
+    known = spark.conf.get(REDACTION, None)
+    if not known:
+        spark.conf.set(REDACTION, KEY_PATTERN)
+    elif KEY_PATTERN not in known:
+        spark.conf.set(REDACTION, f"{known}|{KEY_PATTERN}")
+
+
+def derive_key(passphrase: str, salt: bytes) -> str:
     """Hex of a 256-bit AES key derived from the passphrase."""
     if not passphrase:
         raise ValueError("a passphrase is required")

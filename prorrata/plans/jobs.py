@@ -20,13 +20,13 @@ from prorrata.operators import checks as C
 from prorrata.operators import followup as N
 from prorrata.operators import loads as L
 from prorrata.operators import models as M
-from prorrata.operators import protect as X
 from prorrata.operators import reports as R
 from prorrata.operators import sketches as S
 from prorrata.operators.calendar import billing_schedule as _schedule
 from prorrata.operators.calendar import business_calendar as _calendar
 from prorrata.operators.calendar import month_range
 from prorrata.operators.statement import financial_statement as _statement
+from prorrata.plans import protection as P
 from prorrata.plans.ledger import (
     DEFAULT_DUE_DAYS, DEFAULT_FIRST_MONTH, DEFAULT_LAST_MONTH, Billing, Ledger, bill_schedule, bill_span, load_ledger,
 )
@@ -453,55 +453,23 @@ def _passphrase(spark: SparkSession, passphrase: str | None) -> str:
     return value
 
 
-def _clear_tables(spark, raw_dir):
+def personal_tables(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
     led = load_ledger(spark, raw_dir)
     return {"persona": led.people, "unidad_funcional": led.units, "pago": led.payments}
 
 
-def encrypted_tables(spark: SparkSession, raw_dir: str, passphrase: str | None = None) -> dict[str, DataFrame]:
-    key = X.derive_key(_passphrase(spark, passphrase))
-    return {t: X.encrypt_table(df, t, key) for t, df in _clear_tables(spark, raw_dir).items()}
-
-
-def encrypt_personal_data(spark: SparkSession, raw_dir: str, passphrase: str | None = None) -> DataFrame:
-    tables = encrypted_tables(spark, raw_dir, passphrase)
-    out = None
-    for t, df in tables.items():
-        part = X.protected_values(df, t)
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
-def decrypt_tables(tables: dict[str, DataFrame], passphrase: str) -> dict[str, DataFrame]:
-    """Decrypt every protected table, failing as a whole if any value does not decrypt."""
-    key = X.derive_key(passphrase)
-    clear = {t: X.decrypt_table(df, t, key) for t, df in tables.items()}
-    X.check_decrypted(clear)
-    if not X.unique_not_null(clear["persona"], "dni"):
-        raise X.DecryptionError("person dni is not unique and not null after decryption")
-    return {t: df.drop("_fallos") for t, df in clear.items()}
-
-
-def decrypt_personal_data(spark: SparkSession, raw_dir: str, passphrase: str | None = None) -> DataFrame:
-    phrase = _passphrase(spark, passphrase)
-    clear = decrypt_tables(encrypted_tables(spark, raw_dir, phrase), phrase)
-    out = None
-    for t, df in clear.items():
-        part = X.protected_values(df, t, "string")
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
-def rotate_encryption_key(spark: SparkSession, raw_dir: str, old_passphrase: str | None = None,
-                          new_passphrase: str | None = None) -> DataFrame:
-    old = _passphrase(spark, old_passphrase)
-    new = new_passphrase or spark.conf.get(PASSPHRASE_CONF + ".new", None)
-    if not new:
-        raise ValueError("pass the new passphrase")
-    clear = decrypt_tables(encrypted_tables(spark, raw_dir, old), old)
-    key = X.derive_key(new)
-    out = None
-    for t, df in clear.items():
-        part = X.protected_values(X.encrypt_table(df, t, key), t)
-        out = part if out is None else out.unionByName(part)
-    return out
+def encrypt_personal_data(spark: SparkSession, raw_dir: str, passphrase: str | None = None,
+                          store: str | None = None) -> DataFrame:
+    """Load the personal tables and write them encrypted below `store`; returns the written ciphertexts."""
+    return P.long_form(P.protect_tables(spark, personal_tables(spark, raw_dir), store or new_run_dir(spark, "protected"),
+                                        _passphrase(spark, passphrase)))
+
+
+def decrypt_personal_data(spark: SparkSession, store: str, passphrase: str | None = None) -> DataFrame:
+    """Rewrite the encrypted tables of `store` with clear columns; returns the clear values as text."""
+    return P.long_form(P.unprotect_tables(spark, store, _passphrase(spark, passphrase)), "string")
+
+
+def rotate_encryption_key(spark: SparkSession, store: str, new_passphrase: str, old_passphrase: str | None = None) -> DataFrame:
+    """Rewrite the encrypted tables of `store` under a new passphrase; returns the new ciphertexts."""
+    return P.long_form(P.change_passphrase(spark, store, _passphrase(spark, old_passphrase), new_passphrase))
