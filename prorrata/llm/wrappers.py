@@ -7,7 +7,8 @@ slot. What remains is a wrapper: a regular expression without alternatives that
 of the host match. It tells which slots hold the article.
 
 A wrapper is written as a nested list of items `[label, repeated, optional, content]`.
-The content is a list of items or, for the label `#`, a fixed text or None for a slot.
+The content is a list of items or, for the label `#`, a text that several pages share,
+`[text, page]` for one seen on a single page so far, or None for a slot. Copies count as one page.
 The label `()` stands for a group of several neighbouring elements.
 """
 
@@ -19,6 +20,7 @@ import re
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
 from functools import reduce
+from hashlib import blake2b
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -90,22 +92,32 @@ def read_page(page: str | None) -> Iterator[tuple[str, str | None]]:
 def page_wrapper(page: str | None) -> list:
     """The wrapper that one page makes: its elements, with like neighbours folded into groups."""
     levels: list[list] = [[]]
-    for label, text in read_page(page):
+    stream = [(label, " ".join(text.split()) if text else text) for label, text in read_page(page)]
+    texts = "\n".join(text for _, text in stream if text)
+    number = int.from_bytes(blake2b(texts.encode("utf-8", "replace"), digest_size=6).digest())
+    for label, text in stream:
         if label == "/":
             content = fold(levels.pop())
             levels[-1][-1][3] = content
         elif label == "#":
-            if text.strip():
-                levels[-1].append(["#", False, False, " ".join(text.split())])
+            if text:
+                levels[-1].append(["#", False, False, [text, number]])
         else:
             levels[-1].append([label, False, False, []])
             levels.append([])
     return fold(levels[0])
 
 
+def _merge_text(a: str | list | None, b: str | list | None) -> str | list | None:
+    if a == b:
+        return a
+    text, other = (x[0] if isinstance(x, list) else x for x in (a, b))
+    return text if text == other else None
+
+
 def _merge_item(a: list, b: list) -> list:
     if a[0] == "#":
-        content = a[3] if a[3] == b[3] else None
+        content = _merge_text(a[3], b[3])
     else:
         content = align(a[3], b[3])
     return [a[0], a[1] or b[1], a[2] or b[2], content]
@@ -139,8 +151,11 @@ def align(a: list, b: list) -> list:
     """The wrapper of all that either wrapper matches: what only one of them has becomes optional."""
     if a == b:
         return a
+    labels, others = [x[0] for x in a], [x[0] for x in b]
+    if labels == others:
+        return fold(list(map(_merge_item, a, b)))
     merged: list = []
-    matcher = SequenceMatcher(None, [x[0] for x in a], [x[0] for x in b], autojunk=False)
+    matcher = SequenceMatcher(None, labels, others, autojunk=False)
     for kind, a1, a2, b1, b2 in matcher.get_opcodes():
         if kind == "equal":
             merged += [_merge_item(x, y) for x, y in zip(a[a1:a2], b[b1:b2])]
@@ -152,8 +167,8 @@ def align(a: list, b: list) -> list:
 def text_slots(wrapper: list) -> tuple[list[str], list[str]]:
     """Paths of the elements whose text belongs to the article, and of those to fall back on.
 
-    The first are below an article or main element; the second are all others where text
-    changes from page to page. Neither is below an element that stands beside the article.
+    The first are below an article or main element; the second are all others with text that
+    changes from page to page or stands on one page only. Neither is below an element that stands beside the article.
     """
     article: set[str] = set()
     other: set[str] = set()
@@ -163,7 +178,7 @@ def text_slots(wrapper: list) -> tuple[list[str], list[str]]:
             if label == "#":
                 if inside:
                     article.add(path)
-                elif content is None:
+                elif not isinstance(content, str):
                     other.add(path)
             elif label == "()":
                 walk(content, path, inside)
