@@ -38,6 +38,8 @@ ASIDE_TAGS = frozenset("head nav header footer aside form button menu dialog".sp
 ASIDE_WORDS = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies "
                         "disqus footer form header masthead menu nav navbar navigation newsletter notice notices popup promo "
                         "related replies respond share sharing sidebar social sponsor sponsored subscribe widget".split())
+#: Of these words, those for elements that have article elements of their own, such as comments.
+OWN_ARTICLES = frozenset("comment comments disqus promo related replies respond sponsored widget".split())
 ARTICLE = ("article", "main")
 #: Neighbouring elements that may repeat together, at most.
 LONGEST_GROUP = 4
@@ -47,11 +49,12 @@ _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", r
 
 
 def _label(tag: str, attributes: str) -> str:
-    """The tag's name, with a mark if its class, id or role says that it stands beside the article."""
-    if not attributes or tag in ("body", "html"):
+    """The tag's name, with a mark if its class, id or role says that it stands beside the article,
+    and two if article elements in it are not the page's."""
+    if not attributes or tag in ("body", "html", *ARTICLE):
         return tag
     words = {w for name in _NAMES.findall(attributes) for w in re.findall("[a-z]+", name.lower())}
-    return tag + "!" if words & ASIDE_WORDS else tag
+    return tag + "!" * (bool(words & ASIDE_WORDS) + bool(words & OWN_ARTICLES))
 
 
 def read_page(page: str | None) -> Iterator[tuple[str, str | None]]:
@@ -164,28 +167,39 @@ def align(a: list, b: list) -> list:
     return fold(merged)
 
 
+def _holds_article(label: str, content: list, wanted: Sequence[str] = ARTICLE) -> bool:
+    """Whether the page's article is in an element that seems to stand beside it, as in a layout named for its sidebar."""
+    if label.endswith("!!") or label in ASIDE_TAGS and label != "form":
+        wanted = ("main",)
+    return any(x[0] in wanted or x[0] != "#" and _holds_article(x[0], x[3], wanted) for x in content)
+
+
 def text_slots(wrapper: list) -> tuple[list[str], list[str]]:
     """Paths of the elements whose text belongs to the article, and of those to fall back on.
 
     The first are below an article or main element; the second are all others with text that
-    changes from page to page or stands on one page only. Neither is below an element that stands beside the article.
+    changes from page to page or stands on one page only. Neither is below an element that stands beside the article; of
+    one that holds the article, only the article counts.
     """
     article: set[str] = set()
     other: set[str] = set()
 
-    def walk(items: list, path: str, inside: bool) -> None:
+    def walk(items: list, path: str, inside: bool, beside: bool) -> None:
         for label, _, _, content in items:
             if label == "#":
                 if inside:
                     article.add(path)
-                elif not isinstance(content, str):
+                elif not beside and not isinstance(content, str):
                     other.add(path)
             elif label == "()":
-                walk(content, path, inside)
-            elif not label.endswith("!") and label not in ASIDE_TAGS:
-                walk(content, f"{path}>{label}", inside or label in ARTICLE)
+                walk(content, path, inside, beside)
+            elif label.endswith("!") or label in ASIDE_TAGS:
+                if _holds_article(label, content):
+                    walk(content, f"{path}>{label}", False, True)
+            else:
+                walk(content, f"{path}>{label}", inside or label in ARTICLE, beside)
 
-    walk(wrapper, "", False)
+    walk(wrapper, "", False, False)
     return sorted(article), sorted(other)
 
 
