@@ -2,22 +2,22 @@
 
 Host names run words together. `UrlModel` splits them into the most likely words with
 the counts of words seen in URLs (Viterbi over a unigram model) and scores the words of
-host and path with multinomial naive Bayes, trained on labelled URLs.
+host and path with multinomial naive Bayes, trained on labelled URLs. The words of all URLs
+stay in a table, however many there are; numbers are no words.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 from math import log
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from prorrata.session import store
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Words that mark a URL as unwanted when they stand alone in its host; the first labels to learn from.
 UNWANTED_WORDS = ("ads", "adult", "bet", "bets", "betting", "casino", "gambling", "loans", "lottery", "pills", "poker",
@@ -28,7 +28,6 @@ COMMON_WORDS = ("best", "big", "blog", "book", "buy", "cheap", "city", "club", "
                 "money", "music", "my", "net", "news", "now", "online", "org", "photo", "play", "school", "science",
                 "shop", "sport", "store", "super", "the", "top", "track", "travel", "video", "web", "win", "world")
 LONGEST_WORD = 24
-_TOKEN = re.compile(r"[^\W\d_]+|\d+")
 
 
 @dataclass(frozen=True)
@@ -61,81 +60,117 @@ def matching_rule(host: Column, path: Column, rules: Sequence[SiteRule]) -> Colu
                         for r in longest_first], F.lit(None))
 
 
+def split_name(name: str, counts: Mapping[str, int], total: int) -> list[str]:
+    """The cheapest way to cut a name into words with the given counts; letters between them stay together."""
+    cost = {w: -log(n / total) for w, n in counts.items()}
+    # An unknown letter costs more than any known word, so that known words win where they fit.
+    unknown_letter = log(total) + 3
+    best = [(0.0, 0)]
+    for end in range(1, len(name) + 1):
+        options = [(best[end - 1][0] + unknown_letter, end - 1)]
+        for start in range(max(0, end - LONGEST_WORD), end):
+            if (c := cost.get(name[start:end])) is not None:
+                options.append((best[start][0] + c, start))
+        best.append(min(options))
+    words, unknown, end = [], "", len(name)
+    while end:
+        start = best[end][1]
+        piece = name[start:end]
+        if piece in cost:
+            words += [unknown] * bool(unknown) + [piece]
+            unknown = ""
+        else:
+            unknown = piece + unknown
+        end = start
+    return (words + [unknown] * bool(unknown))[::-1]
+
+
+def _split_names(names: DataFrame, words: DataFrame, total: int) -> DataFrame:
+    """Cut the distinct values of `name` into `pieces` by the counts `n` of the table's words.
+
+    `known` tells whether all pieces are words of more than two letters. Only the words that
+    stand somewhere in a name are brought to it.
+    """
+    @F.pandas_udf("pieces array<string>, known boolean")
+    def split(name: pd.Series, found: pd.Series, n: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text, *known in zip(name, found, n):
+            counts = dict(zip(*known))
+            pieces = split_name(text, counts, total)
+            rows.append((pieces, all(len(piece) > 2 and piece in counts for piece in pieces)))
+        return pd.DataFrame(rows, columns=["pieces", "known"])
+
+    size = F.length("name")
+    parts = F.flatten(F.transform(F.sequence(F.lit(1), size), lambda start: F.transform(
+        F.sequence(F.lit(1), F.least(F.lit(LONGEST_WORD), size - start + 1)), lambda n: F.col("name").substr(start, n))))
+    held = (names.where("name != ''").select("name").distinct().select("name", F.explode(F.array_distinct(parts)).alias("word"))
+            .join(words.select("word", "n"), "word", "left").groupBy("name")
+            .agg(F.collect_list(F.when(F.col("n").isNotNull(), F.struct("word", "n"))).alias("held")))
+    return held.select("name", split("name", "held.word", "held.n").alias("cut")).select("name", "cut.*")
+
+
+@dataclass(frozen=True)
 class UrlModel:
-    """Word counts for splitting names, and log odds of each word for unwanted against wanted URLs."""
+    """A table of words with their count `n` and log odds `odds` for unwanted against wanted URLs."""
 
-    def __init__(self, counts: dict[str, int], odds: dict[str, float], prior: float):
-        total = sum(counts.values()) or 1
-        self.cost = {w: -log(n / total) for w, n in counts.items()}
-        # An unknown letter costs more than any known word, so that known words win where they fit.
-        self.unknown = log(total) + 3
-        self.odds, self.prior = odds, prior
+    words: DataFrame
+    total: int
+    prior: float
 
     def split(self, name: str) -> list[str]:
-        """The cheapest way to cut a name into known words; letters between them stay together."""
-        best = [(0.0, 0)]
-        for end in range(1, len(name) + 1):
-            options = [(best[end - 1][0] + self.unknown, end - 1)]
-            for start in range(max(0, end - LONGEST_WORD), end):
-                cost = self.cost.get(name[start:end])
-                if cost is not None:
-                    options.append((best[start][0] + cost, start))
-            best.append(min(options))
-        words, unknown, end = [], "", len(name)
-        while end:
-            start = best[end][1]
-            piece = name[start:end]
-            if piece in self.cost:
-                words += [unknown] * bool(unknown) + [piece]
-                unknown = ""
-            else:
-                unknown = piece + unknown
-            end = start
-        return (words + [unknown] * bool(unknown))[::-1]
-
-    def score(self, host: str, path: str) -> float:
-        """Log odds that a URL is unwanted; words not seen in training say nothing."""
-        words = [w for token in _TOKEN.findall(host) for w in self.split(token)] + _TOKEN.findall(path.lower())
-        return self.prior + sum(self.odds.get(w, 0.0) for w in words)
-
-
-def _tokens(part: Column) -> Column:
-    return F.regexp_extract_all(F.lower(part), F.lit(r"\p{L}+|\p{Nd}+"), F.lit(0))
-
-
-def train_url_model(urls: DataFrame, url: str = "url", unwanted: Column | None = None, max_words: int = 50_000) -> UrlModel:
+        """The most likely words of one name."""
+        row = _split_names(self.words.sparkSession.createDataFrame([(name,)], "name string"), self.words, self.total).first()
+        return row.pieces if row else []
+
+    def token_odds(self, tokens: DataFrame) -> DataFrame:
+        """The odds of each distinct `word` of hosts, cut into its pieces, and of paths (`in_path`)."""
+        odds = self.words.select("word", "odds")
+        names = tokens.where("not in_path").select(F.col("word").alias("name"))
+        pieces = _split_names(names, self.words, self.total).select("name", F.explode("pieces").alias("word"))
+        hosts = pieces.join(odds, "word").groupBy("name").agg(F.sum("odds").alias("odds"))
+        return hosts.select(F.col("name").alias("word"), F.lit(False).alias("in_path"), "odds").union(
+            odds.select("word", F.lit(True), "odds"))
+
+
+def _words(part: Column) -> Column:
+    return F.regexp_extract_all(F.lower(part), F.lit(r"\p{L}+"), F.lit(0))
+
+
+def _tokens(host: Column, path: Column) -> Column:
+    """The words of host and path as structs of `word` and `in_path`."""
+    marked = lambda part, in_path: F.transform(_words(part), lambda w: F.struct(w.alias("word"), F.lit(in_path).alias("in_path")))
+    return F.concat(marked(host, False), marked(path, True))
+
+
+def train_url_model(urls: DataFrame, url: str = "url", unwanted: Column | None = None) -> UrlModel:
     """Count the words of all URLs and learn which of them mark unwanted ones.
 
     `unwanted` labels the URLs, null for unlabelled ones; without it a URL is unwanted if a
-    word of `UNWANTED_WORDS` stands alone in its host. The model keeps the `max_words` most
-    frequent words, counted over the whole table. A host name that falls apart into words
-    known from paths and word lists counts as these words.
+    word of `UNWANTED_WORDS` stands alone in its host. The model keeps every word. A host name
+    that falls apart into words known from paths and word lists counts as these words.
     """
     host, path = url_parts(F.col(url))
     if unwanted is None:
-        unwanted = F.arrays_overlap(_tokens(host), F.array(*map(F.lit, UNWANTED_WORDS)))
-    tokens = F.concat(F.transform(_tokens(host), lambda w: F.struct(w.alias("word"), F.lit(0).alias("in_path"))),
-                      F.transform(_tokens(path), lambda w: F.struct(w.alias("word"), F.lit(1).alias("in_path"))))
-    counted = (urls.select(unwanted.cast("boolean").alias("bad"), F.inline(tokens)).groupBy("word")
-               .agg(F.count("*").alias("n"), F.sum("in_path").alias("in_path"), F.count_if("bad").alias("bad"),
-                    F.count_if(~F.col("bad")).alias("good")).orderBy(F.desc("n"), "word").limit(max_words).collect())
+        unwanted = F.arrays_overlap(_words(host), F.array(*map(F.lit, UNWANTED_WORDS)))
+    counted = store(urls.select(unwanted.cast("boolean").alias("bad"), F.inline(_tokens(host, path))).groupBy("word")
+                    .agg(F.count("*").alias("n"), F.count_if("in_path").alias("in_path"), F.count_if("bad").alias("bad"),
+                         F.count_if(~F.col("bad")).alias("good")), "url-words")
     rated = urls.agg(F.count_if(unwanted).alias("bad"), F.count_if(~unwanted).alias("good")).first()
 
-    words = dict.fromkeys(COMMON_WORDS + UNWANTED_WORDS, 1) | {r.word: r.in_path for r in counted if r.in_path}
-    by_words = UrlModel(words, {}, 0.0)
-    counts, bad, good = Counter(words), Counter(), Counter()
-    for row in counted:
-        pieces = by_words.split(row.word)
-        if not all(len(piece) > 2 and piece in words for piece in pieces):
-            pieces = [row.word]
-        for piece in pieces:
-            counts[piece] += row.n - row.in_path
-            bad[piece] += row.bad
-            good[piece] += row.good
-    seen = set(+bad) | set(+good)
-    all_bad, all_good = bad.total() + len(seen), good.total() + len(seen)
-    odds = {w: log((bad[w] + 1) / all_bad) - log((good[w] + 1) / all_good) for w in seen}
-    return UrlModel(counts, odds, log((rated.bad + 1) / (rated.good + 1)))
+    listed = urls.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, COMMON_WORDS + UNWANTED_WORDS))), F.lit(1).cast("long"))
+    known = store(counted.where("in_path > 0").select("word", F.col("in_path").alias("n")).union(listed)
+                  .groupBy("word").agg(F.max("n").alias("n")), "known-words")
+    cut = _split_names(counted.select(F.col("word").alias("name")), known, known.agg(F.sum("n")).first()[0])
+    pieces = F.when(F.col("known"), F.col("pieces")).otherwise(F.array("name"))
+    learned = (counted.join(cut.select("name", pieces.alias("pieces")), F.col("word") == F.col("name"))
+               .select(F.explode("pieces").alias("word"), (F.col("n") - F.col("in_path")).alias("n"), "bad", "good"))
+    words = store(known.select("word", "n", F.lit(0).cast("long").alias("bad"), F.lit(0).cast("long").alias("good")).union(learned)
+                  .groupBy("word").agg(*[F.sum(c).alias(c) for c in ("n", "bad", "good")]), "word-counts")
+    seen = F.col("bad") + F.col("good") > 0
+    sums = words.agg(F.sum("n").alias("n"), (F.sum("bad") + F.count_if(seen)).alias("bad"),
+                     (F.sum("good") + F.count_if(seen)).alias("good")).first()
+    odds = F.when(seen, F.log((F.col("bad") + 1) / max(sums.bad, 1)) - F.log((F.col("good") + 1) / max(sums.good, 1))).otherwise(0.0)
+    return UrlModel(words.select("word", "n", odds.alias("odds")), sums.n, log((rated.bad + 1) / (rated.good + 1)))
 
 
 def judge_urls(urls: DataFrame, rules: Sequence[SiteRule], model: UrlModel, key: str = "page_id",
@@ -146,14 +181,15 @@ def judge_urls(urls: DataFrame, rules: Sequence[SiteRule], model: UrlModel, key:
     odds. Null URLs and ones without `://` have an empty host and path and are judged by the
     model's prior. Other columns are ignored.
     """
-    @F.pandas_udf("double")
-    def score(hosts: pd.Series, paths: pd.Series) -> pd.Series:
-        return pd.Series(map(lru_cache(100_000)(model.score), hosts, paths), dtype="float64")
-
     host, path = url_parts(F.col(url))
     parts = urls.select(F.col(key).alias(key), host.alias("host"), path.alias("path"))
-    scored = parts.select("*", score("host", "path").alias("score"),
-                          matching_rule(F.col("host"), F.col("path"), rules).alias("matched"))
+    tokens = _tokens(F.col("host"), F.col("path"))
+    odds = store(model.token_odds(parts.select(F.inline(tokens))), "token-odds")
+    columns = ["row", key, "host", "path"]
+    scored = (parts.withColumn("row", F.monotonically_increasing_id()).select(*columns, F.inline_outer(tokens))
+              .join(odds, ["word", "in_path"], "left").groupBy(*columns)
+              .agg((F.coalesce(F.sum("odds"), F.lit(0.0)) + model.prior).alias("score"))
+              .withColumn("matched", matching_rule(F.col("host"), F.col("path"), rules)))
     by_model = F.when(F.col("score") > 0, "block").otherwise("allow")
     return scored.select(key, "host", "path", "matched.rule",
                          F.coalesce("matched.verdict", by_model).alias("verdict"), "score")
