@@ -25,6 +25,8 @@ BENCHMARK_WINDOW = 13
 CONTAMINATED_ONE_IN = 20
 BOILERPLATE_SITES = 5
 ORDER_KEY = 20_240_501
+#: Sequences of 512 token ids; two bytes hold any id of the vocabulary.
+TOKEN_LAYOUT = training_order.ShardLayout(sequence_bytes=1024, token_bytes=2)
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
@@ -52,8 +54,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Write all documents as shards in training order, and list where every sequence lies."""
-    return training_order.write_in_training_order(table(spark, folder, "documents"), new_run_dir(spark, "shards"), ORDER_KEY)
+    """Write the token ids of all documents as shards in training order, and list where every sequence lies."""
+    ids = byte_bpe.encode_column(F.col("text"), vocabulary(spark)).alias("token_ids")
+    encoded = store(table(spark, folder, "documents").select("doc_id", ids), "token-ids")
+    return training_order.write_in_training_order(encoded, new_run_dir(spark, "shards"), ORDER_KEY, TOKEN_LAYOUT, text="token_ids")
 
 
 def boilerplate_removed(spark: SparkSession, folder: str) -> DataFrame:

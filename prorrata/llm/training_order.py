@@ -1,6 +1,7 @@
-"""Shards of fixed-length byte sequences in a random but reproducible training order.
+"""Shards of fixed-length token sequences in a random but reproducible training order.
 
-Texts are cut into sequences of byte-level token ids (a token is a UTF-8 byte). A keyed
+Documents are cut into sequences of token ids, those of a tokenizer or, for plain texts,
+their UTF-8 bytes. A keyed
 permutation gives every sequence its slot in the global order, without a shuffle buffer
 or a table of random numbers: it is computed from the sequence's number, so any run with
 the same key finds the same order. Each shard holds a range of slots as records of equal
@@ -16,6 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 ROUNDS = 6
 
@@ -46,10 +48,18 @@ def permute(numbers: np.ndarray, size: int, key: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ShardLayout:
-    """Where records lie: `sequence_bytes` of tokens, filled up with zeros, and one closing zero."""
+    """Where records lie: `sequence_bytes` of tokens, filled up with zeros, and one closing zero.
+
+    A token id takes `token_bytes`, lowest byte first.
+    """
 
     sequence_bytes: int = 512
     records_per_shard: int = 1 << 17
+    token_bytes: int = 1
+
+    def __post_init__(self) -> None:
+        if self.sequence_bytes % self.token_bytes:
+            raise ValueError("a sequence has to hold whole tokens")
 
     @property
     def stride(self) -> int:
@@ -61,15 +71,34 @@ class ShardLayout:
         return shard, (slot - shard.cast("long") * self.records_per_shard) * self.stride
 
 
+def _packed(ids: Column, width: int) -> Column:
+    """Token ids as bytes, `width` for each. An id that needs more raises."""
+    @F.pandas_udf("binary")
+    def pack(tokens: pd.Series) -> pd.Series:
+        def packed(found: np.ndarray) -> bytes:
+            if len(found) and (found.min() < 0 or found.max() >= 1 << 8 * width):
+                raise ValueError(f"a token id does not fit into {width} bytes")
+            return found.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+
+        return pd.Series([packed(t) for t in tokens], dtype=object)
+
+    return pack(ids)
+
+
 def _numbered(docs: DataFrame, doc_id: str, text: str, layout: ShardLayout) -> tuple[DataFrame, int]:
     """The documents with the number of their first sequence, and the count of all sequences.
 
     Sequences are numbered in the order in which tasks read them. The first pass counts per
     task, so the second needs no shuffle to number them; it stops if a task reads other rows.
     """
-    known = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("bytes"),
-                        F.spark_partition_id().alias("task"))
-    pieces = F.ceil(F.octet_length("bytes") / layout.sequence_bytes).cast("long")
+    if isinstance(docs.schema[text].dataType, ArrayType):
+        tokens = F.coalesce(F.col(text), F.array().cast(docs.schema[text].dataType))
+        size, as_bytes = F.size("tokens") * layout.token_bytes, _packed(F.col("tokens"), layout.token_bytes)
+    else:
+        tokens = F.coalesce(F.col(text), F.lit("")).cast("binary")
+        size, as_bytes = F.octet_length("tokens"), F.col("tokens")
+    known = docs.select(F.col(doc_id).alias("doc_id"), tokens.alias("tokens"), F.spark_partition_id().alias("task"))
+    pieces = F.ceil(size / layout.sequence_bytes).cast("long")
     counts = {r.task: r.n for r in known.groupBy("task").agg(F.sum(pieces).alias("n")).collect()}
     starts, total = {}, 0
     for task in sorted(counts):
@@ -89,17 +118,18 @@ def _numbered(docs: DataFrame, doc_id: str, text: str, layout: ShardLayout) -> t
         if task is not None and seen != counts[task]:
             raise RuntimeError("the documents changed while they were read; write them to a table first")
 
-    return known.select("doc_id", "bytes", first_number("task", pieces).alias("first"), pieces.alias("pieces")), total
+    return known.select("doc_id", as_bytes.alias("bytes"), first_number("task", pieces).alias("first"), pieces.alias("pieces")), total
 
 
 def write_in_training_order(docs: DataFrame, path: str, key: int, layout: ShardLayout = ShardLayout(), doc_id: str = "doc_id",
                             text: str = "text") -> DataFrame:
-    """Write all texts as shards below `path` and return where each sequence lies.
+    """Write all documents as shards below `path` and return where each sequence lies.
 
+    The column `text` holds arrays of token ids, or texts, whose bytes are then the tokens.
     `docs` has to be read from files, so that it has the same rows in the same tasks each time.
     The result has one row per sequence: `doc_id`, `part` (from 0 within the document), `slot`,
     `shard`, `position` (the byte at which its record starts) and `n_tokens`. Shard n is the
-    file `part-<n>...`. Null and empty texts have no sequence; an empty table writes no record.
+    file `part-<n>...`. Null and empty documents have no sequence; an empty table writes no record.
     """
     numbered, total = _numbered(docs, doc_id, text, layout)
 
@@ -118,4 +148,4 @@ def write_in_training_order(docs: DataFrame, path: str, key: int, layout: ShardL
     (cut.select("slot", record.alias("record")).repartitionById(shards, shard).sortWithinPartitions("slot")
      .select("record").write.text(path, lineSep="\0"))
     return cut.select("doc_id", "part", "slot", shard.alias("shard"), position.alias("position"),
-                      F.octet_length("tokens").alias("n_tokens"))
+                      (F.octet_length("tokens") / layout.token_bytes).cast("int").alias("n_tokens"))
