@@ -10,3 +10,11 @@ def test_token_ids_decode_to_the_text(spark):
     docs = spark.createDataFrame(list(texts.items()), "doc_id int, text string")
     found = {r.doc_id: r.decoded_sha256 for r in corpus_pipeline.encode_tokens(spark, docs, "").collect()}
     assert found == {i: sha256(text.encode()).hexdigest() for i, text in texts.items()}
+
+
+def test_repeated_rows_of_a_kept_document_stay_once(spark):
+    text = "river stone cloud amber field winter lantern copper"
+    rows = [(1, text), (1, text), (2, text), (3, "violet thunder maple silver garden meadow"), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    found = [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert found.count(1) == found.count(3) == 1 and 2 not in found
