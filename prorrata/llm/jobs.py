@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prorrata.llm import (byte_bpe, language_id, licences, quality_rules, simhash, site_spread, training_order, url_filter,
-                          winnowing, wrappers)
+from prorrata.llm import (byte_bpe, language_id, licences, quality_rules, simhash, site_spread, token_count, training_order,
+                          url_filter, winnowing, wrappers)
 from prorrata.session import new_run_dir, store
 
 SITE_RULES = (url_filter.SiteRule("com/", "allow"), url_filter.SiteRule("example.com/en/", "block"),
@@ -28,6 +28,9 @@ ORDER_KEY = 20_240_501
 #: Sequences of 512 token ids; two bytes hold any id of the vocabulary.
 TOKEN_LAYOUT = training_order.ShardLayout(sequence_bytes=1024, token_bytes=2)
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+COUNTED_VOCABULARY = "byte_bpe_50k.json"
+#: Tokens that a model reads at once.
+CONTEXT_TOKENS = 1024
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -113,3 +116,12 @@ def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Every licence notice in the documents."""
     docs = table(spark, folder, "documents")
     return licences.find_licences(docs, licences.train_licence_model(docs))
+
+
+def token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a model's context."""
+    rules = token_count.MergeRules.read(f"{tokenizers or os.environ['TOKENIZER_DIR']}/{COUNTED_VOCABULARY}")
+    docs = table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    counted = docs.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"),
+                          token_count.count_tokens(F.col("text"), rules).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
