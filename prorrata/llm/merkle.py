@@ -113,7 +113,8 @@ def dataset_manifest(leaves: DataFrame, group: str, order: str, digest: str = "l
     """
     rows = leaves.select(F.col(group).alias("group"), F.col(order).alias("order"), F.col(digest).alias("digest"),
                          F.struct(F.col(group), F.col(order), F.col(digest), *keep).alias("row"))
-    grown = _grow(number_in_groups(rows, ["group"], ["order", "digest"], "merkle-leaves"), ["group"])
+    # Dealing out by ranges reads its input twice; the digests are stored first, so that the texts are read once.
+    grown = _grow(number_in_groups(store(rows, "digests"), ["group"], ["order", "digest"], "merkle-leaves"), ["group"])
     subroots = grown.where("position = 0").select(F.lit(0).alias("all"), "group", F.col("root").alias("digest"))
     top = _grow(number_in_groups(subroots, ["all"], ["group"], "merkle-subroots"), ["all"])
     top = top.select("group", F.col("root").alias("top"), F.col("witness").alias("rest"))
