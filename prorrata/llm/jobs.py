@@ -37,9 +37,9 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def vocabulary(spark: SparkSession, folder: str | None = None) -> byte_bpe.Vocabulary:
+def vocabulary(folder: str | None = None) -> byte_bpe.Vocabulary:
     """The ranked pieces in `folder`, by default the one that TOKENIZER_DIR names."""
-    return byte_bpe.Vocabulary.read(spark, f"file://{os.path.abspath(folder or os.environ['TOKENIZER_DIR'])}/{RANK_FILE}")
+    return byte_bpe.Vocabulary.read(f"{folder or os.environ['TOKENIZER_DIR']}/{RANK_FILE}")
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,8 +58,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def training_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Write the token ids of all documents as shards in training order, and list where every sequence lies."""
-    ids = byte_bpe.encode_column(F.col("text"), vocabulary(spark)).alias("token_ids")
-    encoded = store(table(spark, folder, "documents").select("doc_id", ids), "token-ids")
+    encoded = byte_bpe.encode_texts(table(spark, folder, "documents"), vocabulary(), decode=False)
     return training_order.write_in_training_order(encoded, new_run_dir(spark, "shards"), ORDER_KEY, TOKEN_LAYOUT, text="token_ids")
 
 
@@ -103,7 +102,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes that they decode to."""
-    return digests(byte_bpe.encode_texts(table(spark, folder, "documents"), vocabulary(spark)))
+    return digests(byte_bpe.encode_texts(table(spark, folder, "documents"), vocabulary()))
 
 
 def digests(encoded: DataFrame) -> DataFrame:

@@ -15,11 +15,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+
+from prorrata.session import store
 
 ROUNDS = 6
+#: Documents that are cut at once, which bounds a worker's memory.
+DOCUMENTS_AT_ONCE = 256
 
 
 def permute(numbers: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -71,54 +75,34 @@ class ShardLayout:
         return shard, (slot - shard.cast("long") * self.records_per_shard) * self.stride
 
 
-def _packed(ids: Column, width: int) -> Column:
-    """Token ids as bytes, `width` for each. An id that needs more raises."""
-    @F.pandas_udf("binary")
-    def pack(tokens: pd.Series) -> pd.Series:
-        def packed(found: np.ndarray) -> bytes:
-            if len(found) and (found.min() < 0 or found.max() >= 1 << 8 * width):
-                raise ValueError(f"a token id does not fit into {width} bytes")
-            return found.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
-
-        return pd.Series([packed(t) for t in tokens], dtype=object)
-
-    return pack(ids)
-
-
-def _numbered(docs: DataFrame, doc_id: str, text: str, layout: ShardLayout) -> tuple[DataFrame, int]:
-    """The documents with the number of their first sequence, and the count of all sequences.
-
-    Sequences are numbered in the order in which tasks read them. The first pass counts per
-    task, so the second needs no shuffle to number them; it stops if a task reads other rows.
-    """
-    if isinstance(docs.schema[text].dataType, ArrayType):
-        tokens = F.coalesce(F.col(text), F.array().cast(docs.schema[text].dataType))
-        size, as_bytes = F.size("tokens") * layout.token_bytes, _packed(F.col("tokens"), layout.token_bytes)
-    else:
-        tokens = F.coalesce(F.col(text), F.lit("")).cast("binary")
-        size, as_bytes = F.octet_length("tokens"), F.col("tokens")
-    known = docs.select(F.col(doc_id).alias("doc_id"), tokens.alias("tokens"), F.spark_partition_id().alias("task"))
-    pieces = F.ceil(size / layout.sequence_bytes).cast("long")
-    counts = {r.task: r.n for r in known.groupBy("task").agg(F.sum(pieces).alias("n")).collect()}
-    starts, total = {}, 0
-    for task in sorted(counts):
-        starts[task] = total
-        total += counts[task]
-
-    @F.pandas_udf("long")
-    def first_number(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        task, seen = None, 0
-        for tasks, n in batches:
-            if len(n):
-                task = int(tasks.iloc[0])
-                yield starts[task] + seen + n.cumsum() - n
-                seen += int(n.sum())
-            else:
-                yield n
-        if task is not None and seen != counts[task]:
-            raise RuntimeError("the documents changed while they were read; write them to a table first")
-
-    return known.select("doc_id", as_bytes.alias("bytes"), first_number("task", pieces).alias("first"), pieces.alias("pieces")), total
+def _cut(docs: DataFrame, doc_id: str, text: str, layout: ShardLayout) -> DataFrame:
+    """The documents as sequences: `doc_id`, `part` (from 0 within the document), `n_tokens` and `tokens`, as bytes."""
+    known = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    schema = known.select("doc_id", F.lit(0).alias("part"), F.lit(0).alias("n_tokens"), F.lit(b"").alias("tokens")).schema
+    width, length = layout.token_bytes, layout.sequence_bytes
+
+    def packed(tokens: pa.Scalar) -> bytes:
+        if not tokens.is_valid:
+            return b""
+        if not pa.types.is_list(tokens.type):
+            return tokens.as_py().encode()
+        ids = tokens.values.to_numpy(zero_copy_only=False)
+        if len(ids) and (ids.min() < 0 or ids.max() >= 1 << 8 * width):
+            raise ValueError(f"a token id does not fit into {width} bytes")
+        return ids.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), DOCUMENTS_AT_ONCE):
+                some = batch.slice(start, DOCUMENTS_AT_ONCE)
+                rows = [(row, part, data[at:at + length]) for row, data in enumerate(map(packed, some["text"]))
+                        for part, at in enumerate(range(0, len(data), length))]
+                yield pa.RecordBatch.from_arrays([
+                    some["doc_id"].take(pa.array([row for row, _, _ in rows], pa.int64())), pa.array([part for _, part, _ in rows], pa.int32()),
+                    pa.array([len(data) // width for *_, data in rows], pa.int32()), pa.array([data for *_, data in rows], pa.binary())],
+                    schema.names)
+
+    return known.mapInArrow(cut, schema)
 
 
 def write_in_training_order(docs: DataFrame, path: str, key: int, layout: ShardLayout = ShardLayout(), doc_id: str = "doc_id",
@@ -126,26 +110,28 @@ def write_in_training_order(docs: DataFrame, path: str, key: int, layout: ShardL
     """Write all documents as shards below `path` and return where each sequence lies.
 
     The column `text` holds arrays of token ids, or texts, whose bytes are then the tokens.
-    `docs` has to be read from files, so that it has the same rows in the same tasks each time.
     The result has one row per sequence: `doc_id`, `part` (from 0 within the document), `slot`,
     `shard`, `position` (the byte at which its record starts) and `n_tokens`. Shard n is the
-    file `part-<n>...`. Null and empty documents have no sequence; an empty table writes no record.
+    file `part-<n>...`. Null and empty documents have no sequence; an empty table writes no
+    record. Repeated rows are written as often as they stand; other columns are ignored.
     """
-    numbered, total = _numbered(docs, doc_id, text, layout)
+    # The id has the task's number in the bits above the row's number within the task.
+    cut = store(_cut(docs, doc_id, text, layout).withColumn("row", F.monotonically_increasing_id()), "sequences")
+    task = F.shiftright("row", 33)
+    counts = dict(cut.groupBy(task).count().collect())
+    tasks = np.array(sorted(counts), np.int64)
+    starts = np.cumsum([0, *(counts[t] for t in tasks.tolist())])
+    total = int(starts[-1])
 
     @F.pandas_udf("long")
-    def slot_of(numbers: pd.Series) -> pd.Series:
-        return pd.Series(permute(numbers.to_numpy(), total, key))
-
-    length = layout.sequence_bytes
-    parts = F.transform(F.sequence(F.lit(0), F.col("pieces").cast("int") - 1), lambda i: F.struct(
-        i.alias("part"), F.substring("bytes", i * length + 1, F.lit(length)).alias("tokens")))
-    cut = (numbered.where("pieces > 0").select("doc_id", "first", F.inline(parts))
-           .withColumn("slot", slot_of(F.col("first") + F.col("part"))))
+    def slot_of(rows: pd.Series) -> pd.Series:
+        rows = rows.to_numpy()
+        return pd.Series(permute(starts[tasks.searchsorted(rows >> 33)] + (rows & (1 << 33) - 1), total, key))
+
+    placed = cut.withColumn("slot", slot_of("row"))
     shard, position = layout.place(F.col("slot"))
-    record = F.rpad(F.col("tokens"), length, F.lit(b"\0")).cast("string")
+    record = F.rpad(F.col("tokens"), layout.sequence_bytes, F.lit(b"\0")).cast("string")
     shards = max(1, -(-total // layout.records_per_shard))
-    (cut.select("slot", record.alias("record")).repartitionById(shards, shard).sortWithinPartitions("slot")
+    (placed.select("slot", record.alias("record")).repartitionById(shards, shard).sortWithinPartitions("slot")
      .select("record").write.text(path, lineSep="\0"))
-    return cut.select("doc_id", "part", "slot", shard.alias("shard"), position.alias("position"),
-                      (F.octet_length("tokens") / layout.token_bytes).cast("int").alias("n_tokens"))
+    return placed.select("doc_id", "part", "slot", shard.alias("shard"), position.alias("position"), "n_tokens")
