@@ -47,7 +47,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every remaining document, and a digest of the bytes that they decode to."""
-    encoded = byte_bpe.encode_texts(docs, jobs.vocabulary(spark))
+    encoded = byte_bpe.encode_texts(docs, jobs.vocabulary())
     return encoded.select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
