@@ -56,12 +56,13 @@ def weekly_cash_flow(bills: DataFrame, links: DataFrame, start=dt.date(2023, 1,
     pay = links.filter(F.col("fecha").between(F.lit(start), F.lit(end)))
     if building is not None:
         pay = pay.filter(F.col("idConsorcio") == building)
-    df = pay.join(bills.select(*BILL_KEY, "expensasOrdinarias", "expensasExtraordinarias", "totalAPagar"), BILL_KEY)
+    # Amounts of 15 digits leave a quotient 12 decimals; wider ones would cut it to six.
+    amounts = [F.col(c).cast("decimal(15,2)").alias(c) for c in ("expensasOrdinarias", "expensasExtraordinarias", "totalAPagar")]
+    df = pay.join(bills.select(*BILL_KEY, *amounts), BILL_KEY)
+    paid = F.col("importe").cast("decimal(13,3)")
     positive = F.col("totalAPagar") > 0
-    ordinary = F.when(positive, F.col("importe") * F.col("expensasOrdinarias") / F.col("totalAPagar")).otherwise(
-        F.col("importe"))
-    extra = F.when(positive, F.col("importe") * F.col("expensasExtraordinarias") / F.col("totalAPagar")).otherwise(
-        F.lit(0))
+    ordinary = F.when(positive, paid * F.col("expensasOrdinarias") / F.col("totalAPagar")).otherwise(paid)
+    extra = F.when(positive, paid * F.col("expensasExtraordinarias") / F.col("totalAPagar")).otherwise(F.lit(0))
     weekly = (df.groupBy("idConsorcio", F.year("fecha").alias("Anio"), week_of_year("fecha").alias("Semana"))
               .agg(F.sum(ordinary.cast("decimal(38,12)")).alias("o"), F.sum(extra.cast("decimal(38,12)")).alias("e")))
     weekly = weekly.withColumn("t", F.col("o") + F.col("e"))

@@ -150,9 +150,14 @@ def apply_payments(spark: SparkSession, raw_dir: str) -> DataFrame:
     return bill_span(spark, led).links.select(*B.LINK_COLUMNS)
 
 
+def _opened_ledger(spark, raw_dir) -> Ledger:
+    """The ledger in which every active building has a period for each month of the span, as in the full run."""
+    return load_ledger(spark, raw_dir, empty_period_months=month_range(DEFAULT_FIRST_MONTH, DEFAULT_LAST_MONTH))
+
+
 def prorate_expenses(spark: SparkSession, raw_dir: str) -> DataFrame:
-    led = load_ledger(spark, raw_dir)
-    return B.prorate_expenses(led.units, led.periods, led.headers)
+    led = _opened_ledger(spark, raw_dir)
+    return _as_contracted(B.prorate_expenses(led.units, led.periods, led.headers))
 
 
 def carry_balances(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -246,7 +251,7 @@ def billing_history(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def financial_statement(spark: SparkSession, raw_dir: str) -> DataFrame:
-    led = load_ledger(spark, raw_dir)
+    led = _opened_ledger(spark, raw_dir)
     return _statement(led.periods, led.headers, led.payments, led.units)
 
 
@@ -282,13 +287,13 @@ def charges_by_period_long(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def top_months(spark: SparkSession, raw_dir: str) -> DataFrame:
-    led = load_ledger(spark, raw_dir)
+    led = _opened_ledger(spark, raw_dir)
     st = _statement(led.periods, led.headers, led.payments, led.units)
     return R.top_months(st, rate_value(led.quotes), SPAN_START, SPAN_END).drop("tipoCambioVenta")
 
 
 def top_months_xml(spark: SparkSession, raw_dir: str) -> DataFrame:
-    led = load_ledger(spark, raw_dir)
+    led = _opened_ledger(spark, raw_dir)
     st = _statement(led.periods, led.headers, led.payments, led.units)
     return R.top_months_xml(R.top_months(st, rate_value(led.quotes), SPAN_START, SPAN_END))
 
