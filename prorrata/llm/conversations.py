@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prorrata.llm.ordering import attach, number_in_groups
+from prorrata.operators.ordering import attach, number_in_groups
 
 RETYPE, DELETE, INSERT, BROKEN = 1, 2, 5, 5
 BLOCK = 3

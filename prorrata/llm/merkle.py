@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prorrata.llm.ordering import attach, number_in_groups
+from prorrata.operators.ordering import attach, number_in_groups
 from prorrata.session import store
 
 #: Rows that one call appends: base-2 logarithm, so that blocks are whole subtrees.
