@@ -26,6 +26,7 @@ from prorrata.operators.calendar import billing_schedule as _schedule
 from prorrata.operators.calendar import business_calendar as _calendar
 from prorrata.operators.calendar import month_range
 from prorrata.operators.statement import financial_statement as _statement
+from prorrata.plans import corrections as X
 from prorrata.plans import protection as P
 from prorrata.plans.ledger import (
     DEFAULT_DUE_DAYS, DEFAULT_FIRST_MONTH, DEFAULT_LAST_MONTH, Billing, Ledger, bill_schedule, bill_span, load_ledger,
@@ -443,6 +444,11 @@ def bills_as_issued(spark: SparkSession, raw_dir: str) -> DataFrame:
     return N.bills_as_issued(b.bills, led.units, led.periods, led.headers, led.payments, b.schedule)
 
 
+def rebill_corrected_payments(spark: SparkSession, raw_dir: str, target: str | None = None) -> DataFrame:
+    """Correct the payments below `target` by what the bank sent again, and return the bills that change."""
+    return X.rebill_corrected_payments(load_ledger(spark, raw_dir), target or new_run_dir(spark, "corrections"))
+
+
 def account_match_suggestions(spark: SparkSession, raw_dir: str) -> DataFrame:
     led = load_ledger(spark, raw_dir)
     return N.account_match_suggestions(C.unmatched_payments(led.payments, led.units), led.raw("raw_uf_cuentas"), led.units,
