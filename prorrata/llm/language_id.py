@@ -159,10 +159,10 @@ class LanguageModel:
 
 
 def train_language_model(docs: DataFrame, text: str = "text", lang: str = "lang", sample_docs: int = 20_000,
-                         seed: int = 11) -> LanguageModel:
+                         seed: int = 11) -> LanguageModel | None:
     """Learn from about `sample_docs` random documents that have a text and a language.
 
-    Raises ValueError if there is no such document with a letter.
+    Returns None if none of them has a letter, as in an empty table.
     """
     labelled = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
 
@@ -178,19 +178,23 @@ def train_language_model(docs: DataFrame, text: str = "text", lang: str = "lang"
     counted = (sample.mapInPandas(count, "lang string, kind string, key long, n long")
                .groupBy("lang", "kind", "key").agg(F.sum("n").alias("n")).collect())
     if not counted:
-        raise ValueError("no document has both a text and a language")
+        return None
     found: dict[str, dict[str, dict[int, int]]] = {"trigram": {}, "script": {}}
     for row in counted:
         found[row.kind].setdefault(row.lang, {})[row.key] = row.n
     return LanguageModel(found["trigram"], found["script"])
 
 
-def language_column(text: Column, model: LanguageModel) -> Column:
+def language_column(text: Column, model: LanguageModel | None) -> Column:
     """A struct of `lang`, the language of most words, and `score`, the share of words it has.
 
-    Texts without a letter, and null ones, are `und` with score 0. Equal shares go to the
-    first language by name.
+    Texts without a letter, and null ones, are `und` with score 0, as is any text where no
+    language could be learned. Equal shares go to the first language by name; repeated rows
+    get equal results.
     """
+    if model is None:
+        return F.struct(F.lit("und").alias("lang"), F.lit(0.0).alias("score"))
+
     @F.pandas_udf("lang string, score double")
     def identify(texts: pd.Series) -> pd.DataFrame:
         rows = []

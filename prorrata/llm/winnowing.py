@@ -17,6 +17,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from prorrata.session import store
+
 #: Keeps digits and lower-case letters and every non-ASCII byte, lowers A-Z, and turns the rest into blanks.
 _WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
@@ -51,7 +53,14 @@ def winnow(words: list[bytes], span: int) -> np.ndarray:
     return np.unique(lowest)
 
 
-def _fingerprints(text: Column, spans: list[int]) -> Column:
+def _span(words: list[bytes], window: int) -> int:
+    """Words that a hit in an item takes: a window, or the whole of a shorter item."""
+    return min(window, len(words))
+
+
+def _document_prints(text: Column, spans: list[int]) -> Column:
+    """Fingerprints of a document for every span that an item has."""
+
     @F.pandas_udf("array<long>")
     def prints(texts: pd.Series) -> pd.Series:
         return pd.Series([np.concatenate([winnow(words, s) for s in spans]) for words in map(words_of, texts)],
@@ -60,6 +69,17 @@ def _fingerprints(text: Column, spans: list[int]) -> Column:
     return F.explode(prints(text)).alias("print")
 
 
+def _item_prints(text: Column, window: int) -> Column:
+    """An item's span and its fingerprints for that span alone."""
+
+    @F.pandas_udf("span int, prints array<long>")
+    def prints(texts: pd.Series) -> pd.DataFrame:
+        rows = [(_span(words, window), winnow(words, _span(words, window)) if words else []) for words in map(words_of, texts)]
+        return pd.DataFrame(rows, columns=["span", "prints"])
+
+    return prints(text)
+
+
 def _shared_words(text: Column, items: Column, window: int) -> Column:
     """Count a document's words and those inside a window of any of the given items."""
 
@@ -71,7 +91,7 @@ def _shared_words(text: Column, items: Column, window: int) -> Column:
             owners: dict[int, dict[bytes, set[str]]] = {}
             for item in found if found is not None else ():
                 item_words = words_of(item["text"])
-                length = min(window, len(item_words))
+                length = _span(item_words, window)
                 for run in _runs(item_words, length):
                     owners.setdefault(length, {}).setdefault(run, set()).add(item["item_id"])
             hit, ids = np.zeros(len(words), bool), set()
@@ -99,16 +119,17 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 13, d
     """
     items = benchmark.select(F.coalesce(F.col(item_id).cast("string"), F.lit("")).alias("item_id"),
                              F.col(item_text).alias("text")).where("text is not null").distinct()
-    length = F.udf(lambda t: min(len(words_of(t)), window), "int")
-    lengths = sorted(r[0] for r in items.select(length("text")).distinct().collect() if r[0])
+    items = store(items.select("item_id", "text", F.xxhash64("item_id", "text").alias("item"),
+                               _item_prints(F.col("text"), window).alias("own")).where("own.span > 0"), "benchmark-items")
+    spans = sorted(r.span for r in items.select("own.span").distinct().collect())
 
     known = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    if not lengths:
+    if not spans:
         found = known.withColumn("items", F.lit(None).cast("array<struct<item_id:string,text:string>>"))
     else:
-        item_prints = items.select("item_id", "text", _fingerprints(F.col("text"), lengths)).distinct()
-        pairs = (known.select("doc_id", _fingerprints(F.col("text"), lengths)).join(item_prints, "print")
-                 .groupBy("doc_id").agg(F.collect_set(F.struct("item_id", "text")).alias("items")))
-        found = known.join(pairs, "doc_id", "left")
+        prints = items.select("item", F.explode("own.prints").alias("print"))
+        pairs = known.select("doc_id", _document_prints(F.col("text"), spans)).join(prints, "print").select("doc_id", "item").distinct()
+        texts = items.select("item", F.struct("item_id", "text").alias("found"))
+        found = known.join(pairs.join(texts, "item").groupBy("doc_id").agg(F.collect_set("found").alias("items")), "doc_id", "left")
     return (found.select("doc_id", _shared_words(F.col("text"), F.col("items"), window).alias("found"))
             .select("doc_id", "found.*"))
