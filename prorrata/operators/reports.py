@@ -309,3 +309,16 @@ def payment_intervals(charges: DataFrame, links: DataFrame, units: DataFrame, bu
         "idConsorcio", "Consorcio", "numeroUnidadFuncional", "piso", "departamento", "FechaPagoAnterior",
         F.col("fecha").alias("FechaPagoSiguiente"),
         F.datediff("fecha", "FechaPagoAnterior").alias("DiasEntrePagos"))
+
+
+# ---------------------------------------------------------------- XML files
+
+def write_xml_files(documents: DataFrame, path: str, by: list[str]) -> None:
+    """Write each row's `xml` as a document of its own, in folders named after the columns `by`.
+
+    Buildings are dealt out over tasks and written in parallel. The documents carry a header
+    line and can be read back by any XML reader, Spark's included.
+    """
+    header = F.lit('<?xml version="1.0" encoding="UTF-8"?>\n')
+    (documents.select(*by, F.concat(header, "xml").alias("xml")).repartition(*by)
+     .write.mode("overwrite").partitionBy(*by).text(path))

@@ -273,8 +273,15 @@ def collections_by_door(spark: SparkSession, raw_dir: str) -> DataFrame:
     return R.collections_by_door(led.payments, led.units, rate_value(led.quotes))
 
 
-def collections_by_door_xml(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return R.collections_by_door_xml(collections_by_door(spark, raw_dir))
+def _with_files(documents: DataFrame, target: str | None, by: list[str]) -> DataFrame:
+    """XML documents, also written as files below `target` if it is given."""
+    if target:
+        R.write_xml_files(documents, target, by)
+    return documents
+
+
+def collections_by_door_xml(spark: SparkSession, raw_dir: str, target: str | None = None) -> DataFrame:
+    return _with_files(R.collections_by_door_xml(collections_by_door(spark, raw_dir)), target, ["idConsorcio", "anio"])
 
 
 def charges_by_period(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -293,10 +300,10 @@ def top_months(spark: SparkSession, raw_dir: str) -> DataFrame:
     return R.top_months(st, rate_value(led.quotes), SPAN_START, SPAN_END).drop("tipoCambioVenta")
 
 
-def top_months_xml(spark: SparkSession, raw_dir: str) -> DataFrame:
+def top_months_xml(spark: SparkSession, raw_dir: str, target: str | None = None) -> DataFrame:
     led = _opened_ledger(spark, raw_dir)
     st = _statement(led.periods, led.headers, led.payments, led.units)
-    return R.top_months_xml(R.top_months(st, rate_value(led.quotes), SPAN_START, SPAN_END))
+    return _with_files(R.top_months_xml(R.top_months(st, rate_value(led.quotes), SPAN_START, SPAN_END)), target, ["idConsorcio"])
 
 
 def top_debtors(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 from decimal import Decimal
 from fractions import Fraction
+from xml.etree import ElementTree
 
 from prorrata.operators import analytics as A
 from prorrata.operators import reports as R
@@ -73,3 +74,16 @@ def test_supplier_spend_keeps_lines_without_a_company(spark):
                                   "idConsorcio bigint, anio int, nomEmpresa string, importe decimal(12,2)")
     found = {r.empresa: (r.edificios, r.lineas, str(r.total)) for r in A.supplier_spend(lines, lines.limit(0)).collect()}
     assert found == {"agua sur": (2, 2, "3.50"), None: (1, 1, "4.00")}
+
+
+def test_xml_files_hold_the_amounts_of_the_table(spark, tmp_path):
+    columns = "idConsorcio bigint, anio int, mes int, saldoAnterior decimal(24,2), ingresosEnTermino decimal(24,2), egresos decimal(24,2)"
+    rows = [(b, 2025, m, Decimal(0), Decimal(100 * b + m), Decimal(7 * m)) for b in (1, 2) for m in range(1, 8)]
+    top = R.top_months(spark.createDataFrame(rows, columns), Decimal("1000.00"))
+    R.write_xml_files(R.top_months_xml(top), str(tmp_path), ["idConsorcio"])
+    assert len(list(tmp_path.glob("idConsorcio=*/part-*"))) == 2
+    for building in (1, 2):
+        (path,) = tmp_path.glob(f"idConsorcio={building}/part-*")
+        root = ElementTree.parse(path).getroot()
+        amounts = {tag: sorted(Decimal(x.text) for e in root.iter(tag) for x in e.iter("ARS")) for tag in ("Ingreso", "Gasto")}
+        assert amounts == {"Ingreso": [100 * building + m for m in range(3, 8)], "Gasto": [7 * m for m in range(3, 8)]}
