@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from prorrata.operators.billing import PERIOD, period_totals
+from prorrata.operators.billing import BILL_KEY, PERIOD, account_owner_unit, period_totals
 
 STATEMENT_COLUMNS = ["idConsorcio", "anio", "mes", "saldoAnterior", "ingresosEnTermino",
                      "ingresosAdeudados", "egresos", "saldoCierre"]
@@ -53,3 +53,32 @@ def financial_statement(periods: DataFrame, headers: DataFrame, payments: DataFr
         F.lit(0).cast(money).alias("ingresosAdeudados"),
         F.round("egr", 2).cast(money).alias("egresos"),
         F.round("cierre", 2).cast(money).alias("saldoCierre"))
+
+
+def income_reconciliation(periods: DataFrame, payments: DataFrame, units: DataFrame, bills: DataFrame) -> DataFrame:
+    """Why a period's income in the statement differs from what its bills collected.
+
+    The statement counts a payment once for every unit of the building with its account, a bill
+    counts it once. Each count falls into `aplicado` (one for a payment applied to a bill of this
+    building), `repetido` (its further ones), `otroEdificio` (applied to another building's bill)
+    or `sinAplicar` (applied to none); they add up to `ingresos`. `bills` gives the keys of all bills.
+
+    All payments of an account in a month go to one unit, so they are summed before they meet
+    units and bills.
+    """
+    pay = (payments.filter(F.col("fecha").isNotNull() & F.col("cuentaOrigen").isNotNull())
+           .groupBy("cuentaOrigen", F.year("fecha").alias("anio"), F.month("fecha").alias("mes")).agg(F.sum("importe").alias("s")))
+    applied = (pay.join(account_owner_unit(units), "cuentaOrigen").join(bills.select(*BILL_KEY), BILL_KEY, "left_semi")
+               .select("cuentaOrigen", "anio", "mes", F.col("idConsorcio").alias("cobrador")))
+    holders = (units.filter(F.col("cuentaOrigen").isNotNull())
+               .groupBy("cuentaOrigen", "idConsorcio").agg(F.count(F.lit(1)).alias("n")))
+    counted = pay.join(applied, ["cuentaOrigen", "anio", "mes"], "left").join(holders, "cuentaOrigen")
+    here = F.col("cobrador") == F.col("idConsorcio")
+    parts = {"aplicado": F.when(here, F.col("s")), "repetido": F.when(here, F.col("s") * (F.col("n") - 1)),
+             "otroEdificio": F.when(~here, F.col("s") * F.col("n")),
+             "sinAplicar": F.when(F.col("cobrador").isNull(), F.col("s") * F.col("n"))}
+    sums = counted.groupBy(*PERIOD).agg(*[F.sum(part).alias(name) for name, part in parts.items()])
+    money = "decimal(24,3)"
+    found = periods.select(*PERIOD).distinct().join(sums, PERIOD, "left").select(
+        *PERIOD, *[F.coalesce(name, F.lit(0)).cast(money).alias(name) for name in parts])
+    return found.select(*PERIOD, sum((F.col(name) for name in parts), F.lit(0)).cast(money).alias("ingresos"), *parts)

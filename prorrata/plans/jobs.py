@@ -26,6 +26,7 @@ from prorrata.operators.calendar import billing_schedule as _schedule
 from prorrata.operators.calendar import business_calendar as _calendar
 from prorrata.operators.calendar import month_range
 from prorrata.operators.statement import financial_statement as _statement
+from prorrata.operators.statement import income_reconciliation as _reconciliation
 from prorrata.plans import corrections as X
 from prorrata.plans import protection as P
 from prorrata.plans.ledger import (
@@ -256,6 +257,13 @@ def financial_statement(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _statement(led.periods, led.headers, led.payments, led.units)
 
 
+def income_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every period of the statement, with its income split by what became of the payments."""
+    led, b = _billing(spark, raw_dir)
+    keys = B.bill_keys(led.units, led.periods, b.schedule)
+    return _reconciliation(_opened_ledger(spark, raw_dir).periods, led.payments, led.units, keys)
+
+
 # ---------------------------------------------------------------- reports
 
 def _billing(spark, raw_dir):

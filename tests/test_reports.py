@@ -9,6 +9,7 @@ from xml.etree import ElementTree
 
 from prorrata.operators import analytics as A
 from prorrata.operators import reports as R
+from prorrata.operators import statement as S
 from prorrata.plans import jobs
 from prorrata.plans.full_run import files_to_statement
 
@@ -87,3 +88,29 @@ def test_xml_files_hold_the_amounts_of_the_table(spark, tmp_path):
         root = ElementTree.parse(path).getroot()
         amounts = {tag: sorted(Decimal(x.text) for e in root.iter(tag) for x in e.iter("ARS")) for tag in ("Ingreso", "Gasto")}
         assert amounts == {"Ingreso": [100 * building + m for m in range(3, 8)], "Gasto": [7 * m for m in range(3, 8)]}
+
+
+def test_income_is_explained_to_the_cent(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    parts = {(r.idConsorcio, r.anio, r.mes): r for r in jobs.income_reconciliation(spark, folder).collect()}
+    assert all(r.aplicado + r.repetido + r.otroEdificio + r.sinAplicar == r.ingresos for r in parts.values())
+    income = {(r.idConsorcio, r.anio, r.mes): r.ingresosEnTermino for r in jobs.financial_statement(spark, folder).collect()}
+    assert income == {k: cents(Fraction(r.ingresos)) for k, r in parts.items()}
+    collected = {(r.idConsorcio, r.anio, r.mes): r.cobrado for r in jobs.building_month_summary(spark, folder).collect()}
+    assert collected and all(parts[k].aplicado == amount for k, amount in collected.items())
+
+
+def test_income_of_a_shared_account(spark):
+    units = spark.createDataFrame([(1, 1, "A"), (1, 2, "A"), (2, 1, "A"), (2, 2, "B")],
+                                  "idConsorcio bigint, numeroUnidadFuncional int, cuentaOrigen string")
+    units = units.selectExpr("*", "cast(null as date) as fechaBaja")
+    payments = spark.createDataFrame([("A", dt.date(2025, 1, 5), Decimal("10.005")), ("B", dt.date(2025, 1, 9), Decimal(7)),
+                                      ("A", dt.date(2025, 2, 1), Decimal(1)), ("A", None, Decimal(99))],
+                                     "cuentaOrigen string, fecha date, importe decimal(13,3)")
+    keys = spark.createDataFrame([(1, 1, 2025, 1), (1, 2, 2025, 1)], "idConsorcio bigint, numeroUnidadFuncional int, anio int, mes int")
+    periods = spark.createDataFrame([(b, 2025, m) for b in (1, 2) for m in (1, 2, 3)], "idConsorcio bigint, anio int, mes int")
+    found = {(r.idConsorcio, r.mes): tuple(map(str, r[3:])) for r in S.income_reconciliation(periods, payments, units, keys).collect()}
+    zero = "0.000"
+    assert found == {(1, 1): ("20.010", "10.005", "10.005", zero, zero), (2, 1): ("17.005", zero, zero, "10.005", "7.000"),
+                     (1, 2): ("2.000", zero, zero, zero, "2.000"), (2, 2): ("1.000", zero, zero, zero, "1.000"),
+                     (1, 3): (zero,) * 5, (2, 3): (zero,) * 5}
