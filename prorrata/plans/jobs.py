@@ -29,6 +29,7 @@ from prorrata.operators.statement import financial_statement as _statement
 from prorrata.operators.statement import income_reconciliation as _reconciliation
 from prorrata.plans import corrections as X
 from prorrata.plans import protection as P
+from prorrata.plans import shared_payments as H
 from prorrata.plans.ledger import (
     DEFAULT_DUE_DAYS, DEFAULT_FIRST_MONTH, DEFAULT_LAST_MONTH, Billing, Ledger, bill_schedule, bill_span, load_ledger,
 )
@@ -464,6 +465,13 @@ def rebill_corrected_payments(spark: SparkSession, raw_dir: str, target: str | N
     return X.rebill_corrected_payments(load_ledger(spark, raw_dir), target or new_run_dir(spark, "corrections"))
 
 
+def split_shared_payments(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every bill as it comes out if the payments of an account count for all units that it pays for."""
+    led = load_ledger(spark, raw_dir)
+    schedule = _schedule(spark, led.holidays, month_range(DEFAULT_FIRST_MONTH, DEFAULT_LAST_MONTH), *DEFAULT_DUE_DAYS)
+    return H.split_shared_payments(led.units, led.periods, led.headers, led.payments, schedule)
+
+
 def account_match_suggestions(spark: SparkSession, raw_dir: str) -> DataFrame:
     led = load_ledger(spark, raw_dir)
     return N.account_match_suggestions(C.unmatched_payments(led.payments, led.units), led.raw("raw_uf_cuentas"), led.units,
