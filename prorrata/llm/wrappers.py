@@ -9,6 +9,7 @@ of the host match. It tells which slots hold the article.
 A wrapper is written as a nested list of items `[label, repeated, optional, content]`.
 The content is a list of items or, for the label `#`, a text that several pages share,
 `[text, page]` for one seen on a single page so far, or None for a slot. Copies count as one page.
+Texts of links that repeat are kept together, so that a menu is known by its entries.
 The label `()` stands for a group of several neighbouring elements.
 """
 
@@ -41,8 +42,12 @@ ASIDE_WORDS = frozenset("ad ads advert adverts advertisement banner breadcrumb b
 #: Of these words, those for elements that have article elements of their own, such as comments.
 OWN_ARTICLES = frozenset("comment comments disqus promo related replies respond sponsored widget".split())
 ARTICLE = ("article", "main")
+#: Elements of running text, whose links are no menu.
+PROSE = frozenset("p blockquote h1 h2 h3 h4 h5 h6 td th figcaption".split())
 #: Neighbouring elements that may repeat together, at most.
 LONGEST_GROUP = 4
+#: Characters of a menu's entries that a wrapper keeps; longer ones are kept as a digest.
+LONGEST_MENU = 200
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|([^<]+|<)", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
@@ -118,11 +123,23 @@ def _merge_text(a: str | list | None, b: str | list | None) -> str | list | None
     return text if text == other else None
 
 
-def _merge_item(a: list, b: list) -> list:
-    if a[0] == "#":
-        content = _merge_text(a[3], b[3])
+def _join_text(a: str | list | None, b: str | list | None) -> str | list | None:
+    """The texts of two neighbouring links as one, if both are from the same page or from several."""
+    if a is None or b is None or isinstance(a, str) != isinstance(b, str) or isinstance(a, list) and a[1] != b[1]:
+        return None
+    text = "\n".join(x if isinstance(x, str) else x[0] for x in (a, b))
+    if len(text) > LONGEST_MENU:
+        text = blake2b(text.encode("utf-8", "replace"), digest_size=12).hexdigest()
+    return text if isinstance(a, str) else [text, a[1]]
+
+
+def _merge_item(a: list, b: list, neighbours: bool = False, linked: bool = False) -> list:
+    """The item that matches both, which stand side by side or at one place of two pages."""
+    linked = linked or a[0] == "a"
+    if a[0] != "#":
+        content = align(a[3], b[3], neighbours, linked)
     else:
-        content = align(a[3], b[3])
+        content = (_join_text if neighbours and linked else _merge_text)(a[3], b[3])
     return [a[0], a[1] or b[1], a[2] or b[2], content]
 
 
@@ -134,7 +151,7 @@ def fold(items: list) -> list:
         while i + 2 * length <= len(items):
             first, second = items[i:i + length], items[i + length:i + 2 * length]
             if [x[0] for x in first] == [x[0] for x in second]:
-                merged = [_merge_item(x, y) for x, y in zip(first, second)]
+                merged = [_merge_item(x, y, True) for x, y in zip(first, second)]
                 if length == 1:
                     merged[0][1] = True
                     items[i:i + 2] = merged
@@ -142,7 +159,7 @@ def fold(items: list) -> list:
                     group = ["()", True, False, merged]
                     end = i + 2 * length
                     while [x[0] for x in items[end:end + length]] == [x[0] for x in merged]:
-                        group[3] = merged = [_merge_item(x, y) for x, y in zip(merged, items[end:end + length])]
+                        group[3] = merged = [_merge_item(x, y, True) for x, y in zip(merged, items[end:end + length])]
                         end += length
                     items[i:end] = [group]
             else:
@@ -150,23 +167,47 @@ def fold(items: list) -> list:
     return items
 
 
-def align(a: list, b: list) -> list:
+def align(a: list, b: list, neighbours: bool = False, linked: bool = False) -> list:
     """The wrapper of all that either wrapper matches: what only one of them has becomes optional."""
     if a == b:
         return a
     labels, others = [x[0] for x in a], [x[0] for x in b]
     if labels == others:
-        return fold(list(map(_merge_item, a, b)))
+        return fold([_merge_item(x, y, neighbours, linked) for x, y in zip(a, b)])
     merged: list = []
     matcher = SequenceMatcher(None, labels, others, autojunk=False)
     for kind, a1, a2, b1, b2 in matcher.get_opcodes():
         if kind == "equal":
-            merged += [_merge_item(x, y) for x, y in zip(a[a1:a2], b[b1:b2])]
+            merged += [_merge_item(x, y, neighbours, linked) for x, y in zip(a[a1:a2], b[b1:b2])]
         else:
             merged += [[x[0], x[1], True, x[3]] for x in a[a1:a2] + b[b1:b2]]
     return fold(merged)
 
 
+def _leaves(items: list, linked: bool = False, repeated: bool = False) -> Iterator[tuple[str | list | None, bool, bool]]:
+    """The texts below, and whether each stands in a link and in a repeated group."""
+    for label, more, _, content in items:
+        if label == "#":
+            yield content, linked, repeated or more
+        else:
+            yield from _leaves(content, linked or label == "a", repeated or more)
+
+
+def _is_menu(content: list) -> bool:
+    """Whether an element holds several links, the same on several pages, and no other words."""
+    links = 0
+    for text, linked, repeated in _leaves(content):
+        if not isinstance(text, str) or not linked and any(map(str.isalnum, text)):
+            return False
+        links += linked * (1 + repeated)
+    return links > 1
+
+
+def _is_running_text(label: str, content: list) -> bool:
+    """Whether an element holds running text that changes; then what does not change belongs to it as well."""
+    return label in PROSE and any(not linked and not isinstance(text, str) for text, linked, _ in _leaves(content))
+
+
 def _holds_article(label: str, content: list, wanted: Sequence[str] = ARTICLE) -> bool:
     """Whether the page's article is in an element that seems to stand beside it, as in a layout named for its sidebar."""
     if label.endswith("!!") or label in ASIDE_TAGS and label != "form":
@@ -177,27 +218,27 @@ def _holds_article(label: str, content: list, wanted: Sequence[str] = ARTICLE) -
 def text_slots(wrapper: list) -> tuple[list[str], list[str]]:
     """Paths of the elements whose text belongs to the article, and of those to fall back on.
 
-    The first are below an article or main element; the second are all others with text that
-    changes from page to page or stands on one page only. Neither is below an element that stands beside the article; of
-    one that holds the article, only the article counts.
+    The first are below an article or main element, but for menus that the host's pages repeat there; the
+    second are all others with text that changes from page to page or stands on one page only. Neither is below an
+    element that stands beside the article; of one that holds the article, only the article counts.
     """
     article: set[str] = set()
     other: set[str] = set()
 
-    def walk(items: list, path: str, inside: bool, beside: bool) -> None:
+    def walk(items: list, path: str, inside: bool, beside: bool, running: bool = False) -> None:
         for label, _, _, content in items:
             if label == "#":
                 if inside:
                     article.add(path)
-                elif not beside and not isinstance(content, str):
+                elif not beside and (running or not isinstance(content, str)):
                     other.add(path)
             elif label == "()":
-                walk(content, path, inside, beside)
+                walk(content, path, inside, beside, running)
             elif label.endswith("!") or label in ASIDE_TAGS:
                 if _holds_article(label, content):
                     walk(content, f"{path}>{label}", False, True)
-            else:
-                walk(content, f"{path}>{label}", inside or label in ARTICLE, beside)
+            elif running or not inside or label in INLINE | PROSE or not _is_menu(content):
+                walk(content, f"{path}>{label}", inside or label in ARTICLE, beside, running or _is_running_text(label, content))
 
     walk(wrapper, "", False, False)
     return sorted(article), sorted(other)
@@ -224,11 +265,12 @@ def main_text(page: str | None, article: set[str], other: set[str]) -> str:
     return first or second
 
 
-def learn_wrappers(pages: DataFrame, rounds: int = 2, fan_in: int = 64) -> DataFrame:
+def learn_wrappers(pages: DataFrame, fan_in: int = 64) -> DataFrame:
     """One wrapper per host, as JSON, from the columns `host` (null counts as empty) and `html` of all pages.
 
     Every task aligns the pages that it reads, host by host; equal results are merged, and
-    the rest are aligned in rounds, so that no task gets all pages of a large host.
+    the rest are aligned in as many rounds as it takes for one task to get about `fan_in` of them,
+    however many pages a host has. An empty table gives no wrappers.
     """
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         wrappers: dict[str, list] = {}
@@ -244,6 +286,9 @@ def learn_wrappers(pages: DataFrame, rounds: int = 2, fan_in: int = 64) -> DataF
 
     schema = "host string, wrapper string"
     found = pages.select(F.coalesce("host", F.lit("")).alias("host"), "html").mapInPandas(read, schema).distinct()
+    rounds = 1
+    while fan_in ** rounds < pages.rdd.getNumPartitions():
+        rounds += 1
     for left in range(rounds - 1, -1, -1):
         share = F.pmod(F.xxhash64("wrapper"), F.lit(fan_in ** left)).alias("share")
         found = found.groupBy("host", share).applyInPandas(join, schema)
@@ -256,6 +301,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame, keys: Sequence[str]
     `pages` has the keys, `host` and `html`, `wrappers` the result of `learn_wrappers`. Menus,
     headers, footers, sidebars, notices, adverts, forms and comments are left out and
     character references decoded. A null or empty page, and one without text, gives an empty text.
+    Repeated rows give repeated results, an empty table none.
     """
     @F.pandas_udf("article array<string>, other array<string>")
     def slots(found: pd.Series) -> pd.DataFrame:
