@@ -22,6 +22,8 @@ DEFAULT_CONF = {
     # Keeps derived AES keys (64 hex digits) out of plan strings and the event log.
     "spark.sql.redaction.string.regex": "(?i)[0-9a-f]{64}",
     "spark.ui.enabled": "false",
+    # Keeps the state of streams, such as every payment id seen, on disk instead of in executor memory.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
