@@ -18,6 +18,12 @@ from prorrata.plans.ledger import DEFAULT_DUE_DAYS, DEFAULT_FIRST_MONTH, DEFAULT
 from prorrata.session import shared_dir
 
 
+#: Written tables and what the ledger calls them, each after those that it is built from.
+LOADED = {"consorcio": "buildings", "unidad_funcional": "units", "cochera_baulera": "annexes", "persona": "people",
+          "persona_unidad_funcional": "links", "proveedor": "suppliers", "expensa": "periods", "gasto": "headers",
+          "gasto_ordinario": "lines", "gasto_extra_ordinario": "extra_lines", "pago_cargado": "payments", "rechazos": "rejects"}
+
+
 def default_warehouse(spark: SparkSession) -> str:
     return f"{shared_dir(spark)}/prorrata/warehouse"
 
@@ -27,26 +33,20 @@ def files_to_statement(spark: SparkSession, raw_dir: str, warehouse: str | None
     """Run the whole routine over `raw_dir` and return the statement as written."""
     wh = warehouse or default_warehouse(spark)
     led = load_ledger(spark, raw_dir, empty_period_months=month_range(first, last))
-    loaded = {"consorcio": led.buildings, "unidad_funcional": led.units, "cochera_baulera": led.annexes,
-              "persona": led.people, "persona_unidad_funcional": led.links, "expensa": led.periods,
-              "gasto": led.headers, "gasto_ordinario": led.lines, "gasto_extra_ordinario": led.extra_lines,
-              "proveedor": led.suppliers, "rechazos": led.rejects}
-    for name, df in loaded.items():
-        df.write.mode("overwrite").parquet(f"{wh}/{name}")
-    # Later steps read the written tables, which cuts the lineage of the loads.
 
     def read(name: str) -> DataFrame:
         return spark.read.parquet(f"{wh}/{name}")
 
-    led.units, led.periods, led.headers = read("unidad_funcional"), read("expensa"), read("gasto")
-    led.payments.write.mode("overwrite").parquet(f"{wh}/pago_cargado")
-    led.payments = read("pago_cargado")
+    # Each table is built from the written ones before it instead of loading those again.
+    for name, table in LOADED.items():
+        getattr(led, table).write.mode("overwrite").parquet(f"{wh}/{name}")
+        setattr(led, table, read(name))
     bill_months_resumable(spark, led, f"{wh}/facturacion", first, last, due_days)
     links = read_links(spark, f"{wh}/facturacion")
     # Marking skips payments that have a bill, so it comes before the links are set.
     marked = B.flag_known_payments(led.payments, led.units).drop("marcadoAhora")
     B.with_links(marked, links).write.mode("overwrite").parquet(f"{wh}/pago")
-    statement = financial_statement(led.periods, led.headers, led.payments, read("unidad_funcional"))
+    statement = financial_statement(led.periods, led.headers, led.payments, led.units)
     statement.write.mode("overwrite").parquet(f"{wh}/estado_financiero")
     return read("estado_financiero").select(*STATEMENT_COLUMNS)
 
