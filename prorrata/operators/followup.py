@@ -125,10 +125,14 @@ def _with_a_character_less(text: Column) -> Column:
 
 
 def _shortened(accounts: DataFrame, name: str) -> DataFrame:
-    """Hashes of an account with up to two characters left out. Accounts within two edits share one."""
+    """Hashes of an account with up to two characters left out. Accounts within two edits share one.
+
+    The accounts are spread out first, as they are few bytes and would grow 250-fold in a single task.
+    """
+    tasks = int(accounts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     once = _with_a_character_less(F.col(name))
     twice = F.array_distinct(F.flatten(F.transform(once, _with_a_character_less)))
-    return accounts.select(name, F.explode(F.transform(twice, lambda t: F.xxhash64(t))).alias("key")).distinct()
+    return accounts.select(name).repartition(tasks, name).select(name, F.explode(F.transform(twice, lambda t: F.xxhash64(t))).alias("key"))
 
 
 def account_match_suggestions(unmatched: DataFrame, raw_accounts: DataFrame, units: DataFrame,
@@ -137,11 +141,14 @@ def account_match_suggestions(unmatched: DataFrame, raw_accounts: DataFrame, uni
 
     `unmatched` has the payer accounts with their number and sum of payments. Accounts meet
     on what is left of them without one or two characters, so only near ones are compared.
+    Each account has about 250 such remainders, which the planner's size estimates leave out,
+    so that join has to be told to shuffle both sides instead of sending one to every executor.
     """
     payers = unmatched.filter(F.col("cuentaOrigen") != "").select("cuentaOrigen", "pagos", "total")
     listed = (accounts_of_units(raw_accounts, active_units(units), buildings).filter(F.col("cuenta_t") != "")
               .select(*UNIT, F.col("cuenta_t").alias("cuentaListada")).distinct())
-    pairs = (_shortened(payers, "cuentaOrigen").join(_shortened(listed.select("cuentaListada").distinct(), "cuentaListada"), "key")
+    pairs = (_shortened(payers, "cuentaOrigen").hint("merge")
+             .join(_shortened(listed.select("cuentaListada").distinct(), "cuentaListada"), "key")
              .select("cuentaOrigen", "cuentaListada").distinct()
              .withColumn("distancia", F.levenshtein("cuentaOrigen", "cuentaListada")).filter(F.col("distancia") <= 2))
     nearest = (pairs.join(listed, "cuentaListada").groupBy("cuentaOrigen", *UNIT)

@@ -1,6 +1,7 @@
 """Follow-up queries against plain Python over small invented rows, and their laws over the dirty tables."""
 
 import datetime as dt
+import re
 from decimal import Decimal as D
 from statistics import median
 
@@ -43,8 +44,10 @@ def test_near_accounts_match_all_pairs(spark):
                                 "fila bigint, cuenta string, nombre_consorcio string, nro_uf string, piso string, departamento string")
     unmatched = spark.createDataFrame([(p, 1, D("2.000")) for p in payers] + [(None, 3, D(1))],
                                       "cuentaOrigen string, pagos bigint, total decimal(24,3)")
-    got = {(r.cuentaOrigen, r.numeroUnidadFuncional, r.distancia, r.cuentaListada)
-           for r in N.account_match_suggestions(unmatched, raw, units, buildings).collect()}
+    found = N.account_match_suggestions(unmatched, raw, units, buildings)
+    got = {(r.cuentaOrigen, r.numeroUnidadFuncional, r.distancia, r.cuentaListada) for r in found.collect()}
+    plan = spark._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "simple")
+    assert re.search(r"SortMergeJoin \[key#", plan)  # What is left of the accounts never goes through the driver.
     assert got == {(p, i, edits(p, a), a) for p in payers if p for i, a in enumerate(listed, 1) if edits(p, a) <= 2}
 
 
