@@ -1,6 +1,7 @@
 """The monthly billing job: what it writes, its errors, and amounts beyond ten digits."""
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,3 +31,16 @@ def test_bills_carry_credits_beyond_ten_digits(spark):
                              F.lit(0).cast("decimal(24,2)"))
     assert str(spark.range(1).select(amounts["deuda"]).first()[0]) == "-110000000000.00"
     assert str(spark.range(1).select(amounts["totalAPagar"]).first()[0]) == "-109999999999.00"
+
+
+def test_carried_balances_keep_amounts_beyond_ten_digits(spark):
+    # A made-up credit as it builds up on the unit that receives the payments of a trust.
+    day = dt.date(2025, 1, 10)
+    units = spark.createDataFrame([(1, 1, None)], "idConsorcio bigint, numeroUnidadFuncional int, fechaBaja date")
+    periods = spark.createDataFrame([(1, 2025, 2)], "idConsorcio bigint, anio int, mes int")
+    bills = spark.createDataFrame([(1, 1, 2025, 1, Decimal("-999999999999.99"), day, day)], "idConsorcio bigint, "
+                                  "numeroUnidadFuncional int, anio int, mes int, totalAPagar decimal(24,2), fechaPrimerVenc date, fechaSegundoVenc date")
+    links = spark.createDataFrame([(1, 1, 2025, 1, Decimal("0.015"))], "idConsorcio bigint, numeroUnidadFuncional int, anio int, "
+                                  "mes int, importe decimal(13,3)")
+    row = B.carry_balances(units, periods, bills, links, 2025, 2).first()
+    assert (row.base, row.deuda) == (Decimal("-1000000000000.005"), Decimal("-1000000000000.01"))
