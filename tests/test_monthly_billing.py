@@ -44,3 +44,9 @@ def test_carried_balances_keep_amounts_beyond_ten_digits(spark):
                                   "mes int, importe decimal(13,3)")
     row = B.carry_balances(units, periods, bills, links, 2025, 2).first()
     assert (row.base, row.deuda) == (Decimal("-1000000000000.005"), Decimal("-1000000000000.01"))
+
+
+@pytest.mark.parametrize("query", ["carry_balances"])
+def test_single_month_queries_keep_wide_amounts(spark, data_dir, query):
+    types = [t for _, t in getattr(jobs, query)(spark, f"{data_dir}/sf0.001").dtypes if t.startswith("decimal")]
+    assert types and set(types) <= {"decimal(24,2)", "decimal(24,3)"}
