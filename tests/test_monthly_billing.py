@@ -46,7 +46,7 @@ def test_carried_balances_keep_amounts_beyond_ten_digits(spark):
     assert (row.base, row.deuda) == (Decimal("-1000000000000.005"), Decimal("-1000000000000.01"))
 
 
-@pytest.mark.parametrize("query", ["carry_balances", "generate_bills", "late_interest"])
+@pytest.mark.parametrize("query", ["carry_balances", "generate_bills", "late_interest", "monthly_billing_with_holidays"])
 def test_single_month_queries_keep_wide_amounts(spark, data_dir, query):
     types = [t for _, t in getattr(jobs, query)(spark, f"{data_dir}/sf0.001").dtypes if t.startswith("decimal")]
     assert types and set(types) <= {"decimal(24,2)", "decimal(24,3)"}
