@@ -79,6 +79,18 @@ def _close(a: str, b: str, distance: int) -> Column:
     return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= distance
 
 
+def _meeting_in_blocks(prints: DataFrame, masks: list[int]) -> DataFrame:
+    """Each fingerprint under every mask with which it meets another, beside the smallest of those (`first`).
+
+    There is a row for every mask, which the planner's size estimates leave out, so the join
+    is told to shuffle both sides instead of sending one to every executor.
+    """
+    blocks = prints.select("print", F.posexplode(F.array(*[F.col("print").bitwiseAND(F.lit(m)) for m in masks]))
+                           .alias("mask", "block"))
+    shared = blocks.groupBy("mask", "block").agg(F.min("print").alias("first"), F.count("*").alias("members"))
+    return blocks.hint("merge").join(shared.where("members > 1"), ["mask", "block"]).drop("members")
+
+
 def link_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
     """Group the distinct values of the column `print` that chains of close pairs connect.
 
@@ -89,11 +101,7 @@ def link_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
     of different groups that meet in a block are compared.
     """
     prints = prints.select("print").distinct()
-    masks = _block_masks(distance, prints.count())
-    blocks = prints.select("print", F.posexplode(F.array(*[F.col("print").bitwiseAND(F.lit(m)) for m in masks]))
-                           .alias("mask", "block"))
-    shared = blocks.groupBy("mask", "block").agg(F.min("print").alias("first"), F.count("*").alias("members"))
-    meeting = store(blocks.join(shared.where("members > 1"), ["mask", "block"]).drop("members"), "blocks")
+    meeting = store(_meeting_in_blocks(prints, _block_masks(distance, prints.count())), "blocks")
     to_first = meeting.where(_close("print", "first", distance)).select(F.col("print").alias("a"), F.col("first").alias("b"))
     grouped = connected_components(to_first)
 

@@ -87,6 +87,13 @@ def test_near_duplicates_of_odd_rows(docs, nothing):
     assert simhash.near_duplicate_groups(nothing, 4, 4).count() == 0
 
 
+def test_fingerprint_blocks_are_not_broadcast(spark):
+    """There are many times more blocks than fingerprints, too many for one machine's memory."""
+    met = simhash._meeting_in_blocks(spark.range(100).select(F.col("id").alias("print")), simhash._block_masks(4, 100))
+    assert "Broadcast" not in met._jdf.queryExecution().executedPlan().toString()
+    assert met.count() > 100
+
+
 def test_benchmark_overlap(spark, docs, nothing):
     passage = ODD_TEXTS[8].split()
     items = [(1, " ".join(passage[500:520])), (2, " ".join(passage[510:540]).upper()), (3, "one"), (4, None), (5, "..."),
