@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from prorrata.llm import (byte_bpe, language_id, licences, quality_rules, simhash, site_spread, training_order, url_filter,
                           winnowing, wrappers)
 from prorrata.llm.components import connected_components
+from prorrata.session import store
 
 SCHEMA = "doc_id long, text string, source string, places int, print long, bytes int"
 WORDS = "river stone cloud amber field winter lantern copper meadow harbour violet thunder maple silver garden".split()
@@ -157,6 +158,15 @@ def test_training_order_round_trip(spark, docs, nothing, tmp_path):
     assert training_order.write_in_training_order(nothing, str(tmp_path / "none"), 3, layout).count() == 0
 
 
+def test_stored_sequences_are_packed(spark):
+    """Made-up ids of two bytes, of which low ones are frequent as in real texts."""
+    rng = random.Random(4)
+    tokens = [b"".join(int(50_000 * rng.random() ** 8).to_bytes(2, "little") for _ in range(512)) for _ in range(500)]
+    stored = store(spark.createDataFrame([(bytearray(t),) for t in tokens], "tokens binary").coalesce(1), "packed")
+    files = [name.removeprefix("file://") for name in stored.inputFiles()]
+    assert stored.count() == 500 and sum(map(os.path.getsize, files)) < 0.8 * 500 * 1024
+
+
 def test_training_order_of_token_ids(spark, tmp_path):
     ids = {1: list(range(0, 50_000, 37)), 2: [0, 10, 49_999], 3: [], 4: None}
     spark.createDataFrame(list(ids.items()), "doc_id int, token_ids array<int>").write.parquet(str(tmp_path / "ids"))
