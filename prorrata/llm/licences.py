@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, NGram
 from pyspark.ml.functions import vector_to_array
@@ -80,6 +80,10 @@ NONE = "none"
 CONFIRMED_SHARE = 0.7
 #: Share of paragraphs without a licence that may pass the probability limit.
 FALSE_SHARE = 0.001
+#: Weight of a notice in training, and the most that all lines without a licence weigh together.
+NOTICE_WEIGHT, PLAIN_WEIGHT = 20.0, 10_000.0
+#: Lines that one task learns from. Every task returns a whole set of coefficients in each pass.
+TAUGHT_AT_ONCE = 500_000
 #: Words that a notice may have after its first line: those of the longest known one, and a quarter more.
 WRAPPED_WORDS = max(len(re.findall(r"\w+", notice)) for notices in NOTICES.values() for notice in notices) * 5 // 4
 #: Finds, at the start of each line, the line and the words after it, up to the next line without a letter or digit.
@@ -107,15 +111,17 @@ def _notice_pairs(notice: str) -> list[str]:
     return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
 
 
-def _telling_pairs() -> str:
-    """A pattern for lower-cased texts that fits wherever enough of any notice stands to confirm it.
+def _longest_pairs(notice: str) -> list[str]:
+    """The longest word pairs of a notice, one more than a confirmed paragraph may lack."""
+    pairs = sorted(_notice_pairs(notice), key=lambda pair: (-len(pair), pair))
+    return pairs[:int(len(pairs) * (1 - CONFIRMED_SHARE) + 1e-9) + 1]
 
-    Of each notice it has the longest word pairs, one more than a confirmed paragraph may lack.
-    """
+
+def _telling_pairs() -> str:
+    """A pattern for lower-cased texts that fits wherever enough of any notice stands to confirm it."""
     chosen = set()
     for notice in (text for texts in NOTICES.values() for text in texts):
-        pairs = sorted(_notice_pairs(notice), key=lambda pair: (-len(pair), pair))
-        chosen.update(pairs[:int(len(pairs) * (1 - CONFIRMED_SHARE) + 1e-9) + 1])
+        chosen.update(_longest_pairs(notice))
     return "(?<![a-z0-9])(?:" + "|".join(pair.replace(" ", r"[^\p{L}\p{Nd}]+") for pair in sorted(chosen)) + ")"
 
 
@@ -150,12 +156,6 @@ def _matched_pairs(words: Column, family: Column) -> Column:
                         for name, notices in NOTICES.items()], F.lit(0))
 
 
-def _paragraphs(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """Lines that have a letter, numbered from 0 within their document."""
-    return (docs.select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(F.col(text), "\n")).alias("paragraph", "text"))
-            .where(F.col("text").rlike(r"\p{L}")).withColumn("words", _words(F.col("text"))))
-
-
 def _line_groups(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """Groups of neighbouring lines that may hold a notice: `row`, `doc_id`, `paragraph`, the first line, and `last`.
 
@@ -195,13 +195,49 @@ class LicenceModel:
         return rated.select(*paragraphs.columns, best.alias("best")).select(*paragraphs.columns, "best.family", "best.probability")
 
 
-def train_licence_model(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sample_docs: int = 2000,
-                        features: int = 1 << 14, seed: int = 5) -> LicenceModel:
-    """Learn from the known notices and from the paragraphs of about `sample_docs` random documents.
+def _rare_words() -> list[str]:
+    """Words of which at least one stands in any line that has a telling pair or a good part of a notice.
+
+    Of each notice it has the longest words, until the pairs without them are too few.
+    """
+    chosen = set()
+    for notice in (text for texts in NOTICES.values() for text in texts):
+        pairs = _notice_pairs(notice)
+        left, telling = pairs, set(_longest_pairs(notice))
+        for word in sorted({w for pair in pairs for w in pair.split()}, key=lambda w: (-len(w), w)):
+            if len(left) < len(pairs) * CONFIRMED_SHARE / 2 and not telling.intersection(left):
+                break
+            chosen.add(word)
+            left = [pair for pair in left if word not in pair.split()]
+    return sorted(chosen)
+
+
+def _plain_paragraphs(docs: DataFrame, text: str) -> DataFrame:
+    """The `words` of all lines that contain neither a good part of a notice nor a telling one."""
+    known = [_notice_pairs(notice) for texts in NOTICES.values() for notice in texts]
+    every, rare = F.array(*map(F.lit, sorted(set().union(*known)))), F.array(*map(F.lit, _rare_words()))
+
+    telling = F.array(*map(F.lit, sorted({pair for texts in NOTICES.values() for notice in texts for pair in _longest_pairs(notice)})))
+
+    def has_part(pairs: Column) -> Column:
+        shares = [F.size(F.array_intersect(pairs, F.array(*map(F.lit, wanted)))) / len(wanted) for wanted in known]
+        # A single pair is too small a part of any notice.
+        return F.arrays_overlap(pairs, telling) | ((F.size(pairs) > 1) & (F.greatest(*shares) >= CONFIRMED_SHARE / 2))
+
+    # Within `exists`, words and pairs are made once for a line and not for every notice that they are compared with.
+    lines = docs.select(F.explode(F.split(F.col(text), "\n")).alias("text")).where(F.col("text").rlike(r"\p{L}"))
+    plain = F.filter(F.array(_words(F.col("text"))), lambda words: F.when(~F.arrays_overlap(words, rare), True).otherwise(
+        ~F.exists(F.array(F.array_intersect(_pairs(words), every)), has_part)))
+    return lines.select(F.explode(plain).alias("words"))
+
+
+def train_licence_model(docs: DataFrame, text: str = "text", features: int = 1 << 14) -> LicenceModel:
+    """Learn from the known notices and from the paragraphs of all documents.
 
     Notices are also learned with up to a quarter of their words missing at either end.
-    Sampled lines that contain a notice, or a telling part of one, are left out; of the others, half teach the
-    class without a licence and half set the probability limit. An empty table leaves only the notices.
+    Lines that contain a notice, or a telling part of one, are left out; of the others, half teach the
+    class without a licence and half set the probability limit. However many they are, those that teach weigh
+    no more than `PLAIN_WEIGHT` together, or they would drown the notices. An empty table leaves only the notices.
     """
     families = tuple(sorted(NOTICES))
     number = F.array_position(F.array(*map(F.lit, families)), F.col("family")).cast("double")
@@ -210,27 +246,25 @@ def train_licence_model(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     whole = notices.select("words", number.alias("label"))
     short = notices.select("words", number.alias("label"), cut.alias("cut"))
     learned = (whole.union(short.select(F.slice("words", F.col("cut") + 1, F.size("words")), "label"))
-               .union(short.select(F.slice("words", 1, F.size("words") - F.col("cut")), "label")))
-
-    share = min(1.0, sample_docs / max(docs.count(), 1))
-    lines = _paragraphs(docs.sample(share, seed), doc_id, text)
-    licensed = F.greatest(*[_contained(F.col("words"), F.lit(f)) for f in families]) >= CONFIRMED_SHARE / 2
-    plain = store(lines.where(~licensed & ~_may_hold_notice(F.col("text"))).select("words", F.lit(0.0).alias("label"),
-                                                             (F.xxhash64("words") % 2 == 0).alias("teaches")), "plain-paragraphs")
-    weight = F.when(F.col("label") == 0, 1.0).otherwise(20.0)
-    training = store(learned.union(plain.where("teaches").drop("teaches"))
-                     .union(_notices(docs.sparkSession).limit(1).select(F.array(F.lit("^")), F.lit(0.0)))
-                     .withColumn("weight", weight).coalesce(2), "licence-training")
-    classifier = Pipeline(stages=[
-        NGram(n=2, inputCol="words", outputCol="word_pairs"),
-        HashingTF(inputCol="word_pairs", outputCol="features", numFeatures=features, binary=True),
-        LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", family="multinomial",
-                           regParam=1e-4, elasticNetParam=0.5, maxIter=20),
-    ]).fit(training)
-    model = LicenceModel(classifier, families, 0.0)
-    held = model.rate(plain.where("not teaches").select("words"))
+               .union(short.select(F.slice("words", 1, F.size("words") - F.col("cut")), "label"))
+               .withColumn("weight", F.lit(NOTICE_WEIGHT))
+               .union(notices.limit(1).select(F.array(F.lit("^")), F.lit(0.0), F.lit(1.0))))
+
+    counted = [NGram(n=2, inputCol="words", outputCol="word_pairs"),
+               HashingTF(inputCol="word_pairs", outputCol="features", numFeatures=features, binary=True)]
+    count_pairs = PipelineModel(counted)
+    plain = store(count_pairs.transform(_plain_paragraphs(docs, text))
+                  .select("features", (F.xxhash64("words") % 2 == 0).alias("teaches")), "plain-paragraphs")
+    teaching = plain.where("teaches")
+    n = teaching.count()
+    training = (teaching.select("features", F.lit(0.0).alias("label"), F.lit(min(1.0, PLAIN_WEIGHT / max(n, 1))).alias("weight"))
+                .coalesce(n // TAUGHT_AT_ONCE + 1)
+                .union(count_pairs.transform(learned).select("features", "label", "weight").coalesce(1)))
+    regression = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", family="multinomial",
+                                    regParam=1e-4, elasticNetParam=0.5, maxIter=20).fit(training)
+    held = LicenceModel(PipelineModel([regression]), families, 0.0).rate(plain.where("not teaches").select("features"))
     limit = held.agg(F.percentile_approx("probability", 1 - FALSE_SHARE, 10_000)).first()[0]
-    return LicenceModel(classifier, families, max(0.5, limit or 0.0))
+    return LicenceModel(PipelineModel([*counted, regression]), families, max(0.5, limit or 0.0))
 
 
 def find_licences(docs: DataFrame, model: LicenceModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -277,6 +277,14 @@ def test_licence_notices(spark, docs, nothing):
     assert licences.find_licences(nothing, model).count() == 0
 
 
+def test_licence_model_learns_from_all_documents(spark, monkeypatch):
+    """Made-up documents of one line, more than a few thousand."""
+    learned = []
+    monkeypatch.setattr(licences, "store", lambda df, name: learned.append(store(df, name)) or learned[-1])
+    licences.train_licence_model(spark.range(5000).select(F.col("id").alias("doc_id"), F.concat(F.lit("stone number "), "id").alias("text")))
+    assert learned[0].count() == 5000
+
+
 WRAPPED_NOTICES = """/*
  * Permission is hereby granted, free of charge, to any person obtaining a copy
  * of this software and associated documentation files (the "Software"), to deal
