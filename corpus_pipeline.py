@@ -8,7 +8,7 @@ return the columns of the documents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from prorrata.llm import byte_bpe, jobs, quality_rules, simhash, site_spread, winnowing
@@ -32,10 +32,11 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near duplicates, once if the table repeats it."""
     groups = store(simhash.near_duplicate_groups(docs, jobs.SHINGLE_WORDS, jobs.FINGERPRINT_BITS), "groups")
-    kept = docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
-    repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    once = kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(once)
+    dropped = groups.groupBy("doc_id").agg(F.max(F.col("doc_id") != F.col("component_id")).alias("dropped"))
+    # Join and count have one key, so the texts are shuffled once.
+    kept = docs.hint("merge").join(dropped, "doc_id", "left").where(~F.coalesce("dropped", F.lit(False)))
+    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
+    return kept.withColumn("copy", copy).where("copy = 1 or doc_id is null").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,3 +18,12 @@ def test_repeated_rows_of_a_kept_document_stay_once(spark):
     docs = spark.createDataFrame(rows, "doc_id int, text string")
     found = [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
     assert found.count(1) == found.count(3) == 1 and 2 not in found
+
+
+def test_near_duplicates_read_the_texts_once(spark, tmp_path):
+    """Every reading is shuffled, which would take the disk space of all texts again."""
+    rows = [(1, "river stone cloud"), (2, "violet thunder maple")]
+    spark.createDataFrame(rows, "doc_id int, text string").write.parquet(f"{tmp_path}/docs")
+    found = corpus_pipeline.drop_near_duplicates(spark, spark.read.parquet(f"{tmp_path}/docs"), "")
+    assert found._jdf.queryExecution().executedPlan().toString().count("text:string") == 1
+    assert sorted(r.doc_id for r in found.collect()) == [1, 2]
