@@ -40,7 +40,7 @@ def files_to_statement(spark: SparkSession, raw_dir: str, warehouse: str | None
     # Each table is built from the written ones before it instead of loading those again.
     for name, table in LOADED.items():
         getattr(led, table).write.mode("overwrite").parquet(f"{wh}/{name}")
-        setattr(led, table, read(name))
+        led.use_written(table, read(name))
     bill_months_resumable(spark, led, f"{wh}/facturacion", first, last, due_days)
     links = read_links(spark, f"{wh}/facturacion")
     # Marking skips payments that have a bill, so it comes before the links are set.
