@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from prorrata.functions import index_month, index_year, period_index
 from prorrata.operators.billing import BILL_KEY, UNIT, active_units
+from prorrata.session import store
 
 RISK_FEATURES = ["en_deuda", "deuda_rel", "interes_rel", "pagado_rel", "meses_deuda", "coeficiente", "con_inquilino"]
 
@@ -39,9 +40,9 @@ def risk_features(bills: DataFrame, links: DataFrame, units: DataFrame, people_l
     b = b.withColumn("_reset", F.sum(1.0 - F.col("en_deuda")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
     b = b.withColumn("meses_deuda", F.sum("en_deuda").over(
         Window.partitionBy(*UNIT, "_reset").orderBy("k").rowsBetween(Window.unboundedPreceding, 0)))
-    nxt = b.select(*UNIT, (F.col("k") - 1).alias("k"), (F.col("deuda") > 0).cast("double").alias("deuda_siguiente"))
-    return (b.join(nxt, UNIT + ["k"], "left")
-            .select(*BILL_KEY, "k",
+    # The unit's next bill, if it is that of the next month.
+    b = b.withColumn("deuda_siguiente", F.when(F.lead("k").over(w) == F.col("k") + 1, F.lead("en_deuda").over(w)))
+    return (b.select(*BILL_KEY, "k",
                     "en_deuda",
                     (F.col("deuda").cast("double") / scale).alias("deuda_rel"),
                     (F.col("interesPorMora").cast("double") / scale).alias("interes_rel"),
@@ -68,9 +69,10 @@ def delinquency_risk(bills: DataFrame, links: DataFrame, units: DataFrame, peopl
     """Probability that each active unit carries debt next month, from its latest bill.
 
     Trained on every pair of consecutive billed months in the history. A unit that was
-    never billed is scored as one without debt or payments; its base month is null.
+    never billed is scored as one without debt or payments; its base month is null. The
+    features are stored, as both training and scoring read them.
     """
-    feats = risk_features(bills, links, units, people_links)
+    feats = store(risk_features(bills, links, units, people_links), "risk-features")
     train = feats.filter(F.col("deuda_siguiente").isNotNull())
     assembler, model = _fit(train)
     w = Window.partitionBy(*UNIT).orderBy(F.col("k").desc())

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from prorrata.operators import billing as B
+from prorrata.operators import models as M
 from prorrata.operators import reports as R
 from prorrata.operators.calendar import billing_schedule, month_range
 from prorrata.operators.statement import financial_statement
@@ -169,3 +170,16 @@ def test_bill_keys_match_folded_bills(ledger):
     keys = B.bill_keys(ledger["units"], ledger["periods"], ledger["schedule"])
     folded = ledger["bills"].select(*B.BILL_KEY)
     assert keys.exceptAll(folded).count() == 0 and folded.exceptAll(keys).count() == 0
+
+
+def test_links_need_the_billed_periods_only(ledger):
+    billed = B.billed_periods(ledger["periods"], ledger["schedule"])
+    found = B.links_for_bills(ledger["payments"], ledger["units"], billed, B.PERIOD)
+    assert sorted(found.collect()) == sorted(ledger["links"].collect())
+
+
+def test_risk_is_learned_and_scored_on_stored_features(spark, ledger):
+    people = spark.createDataFrame([(1, 1, "inquilino", 7)], "idConsorcio bigint, numeroUnidadFuncional int, rol string, dni bigint")
+    found = M.delinquency_risk(ledger["bills"], ledger["links"], ledger["units"], people)
+    assert any("risk-features" in f for f in found.inputFiles())
+    assert {(r.numeroUnidadFuncional, r.anioBase, r.mesBase) for r in found.collect()} == {(1, 2025, 7), (2, 2025, 7)}
