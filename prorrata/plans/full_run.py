@@ -37,6 +37,9 @@ def files_to_statement(spark: SparkSession, raw_dir: str, warehouse: str | None
     def read(name: str) -> DataFrame:
         return spark.read.parquet(f"{wh}/{name}")
 
+    # Payments and rejects both come from the parsed payment lines; expense lines are numbered once.
+    led.write_once("payment_lines", "raw_lines")
+
     # Each table is built from the written ones before it instead of loading those again.
     for name, table in LOADED.items():
         getattr(led, table).write.mode("overwrite").parquet(f"{wh}/{name}")

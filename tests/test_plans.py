@@ -3,6 +3,7 @@ filters and column pruning reach the Parquet scans."""
 
 import pytest
 
+from prorrata.plans.ledger import load_ledger
 from prorrata.plans import jobs
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]
@@ -27,3 +28,9 @@ def test_payment_scan_is_pruned(spark, data_dir):
     plan = _plan(spark, df)
     scan = [line for line in plan.splitlines() if "ReadSchema" in line and "id_pago" in line]
     assert scan and all("fecha" not in line for line in scan)
+
+
+def test_payments_and_rejects_come_from_lines_parsed_once(spark, data_dir):
+    led = load_ledger(spark, f"{data_dir}/odd")
+    led.write_once("payment_lines")
+    assert not any("raw_pagos" in f for f in [*led.payments.inputFiles(), *led.rejects.inputFiles()])
