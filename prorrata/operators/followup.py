@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from prorrata.functions import clean, period_index, utc_date
 from prorrata.operators.billing import BILL_KEY, PERIOD, UNIT, active_units, bill_history, payments_by_unit_month
 from prorrata.operators.loads import accounts_of_units
+from prorrata.session import store
 
 
 # ---------------------------------------------------------------- notices
@@ -86,7 +87,9 @@ def misread_amounts(typed_payments: DataFrame, expense_amounts: DataFrame, facto
         F.col("importe").cast("decimal(13,3)").alias("importe"), F.concat_ws("|", "idConsorcio", "categoria").alias("grupo"))
     high = F.col("importe") >= F.col("mediana") * factor
     low = F.col("importe") * factor <= F.col("mediana")
-    found = [df.join(exact_medians(df), "grupo").where((F.col("mediana") > 0) & (high | low)) for df in (paid, spent)]
+    # The parsed amounts are read for the medians and again to be compared with them.
+    stored = [store(df, "amounts") for df in (paid, spent)]
+    found = [df.join(exact_medians(df), "grupo").where((F.col("mediana") > 0) & (high | low)) for df in stored]
     return found[0].unionByName(found[1]).select("tabla", "fila", "campo", "texto", "importe", "mediana",
                                                  F.when(high, "alto").otherwise("bajo").alias("sentido"))
 
