@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prorrata.operators import loads as L
+from prorrata.session import store
 from prorrata.sources.files import TEXT_LAYOUTS, read_delimited, read_expense_records
 
 
@@ -21,10 +22,14 @@ def import_files(spark: SparkSession, folder: str, buildings: DataFrame, target:
     `control` the sum of the coefficients or amounts that were accepted.
     """
     raw = {name: read_delimited(spark, f"{folder}/{name}", layout) for name, layout in TEXT_LAYOUTS.items()}
-    raw["raw_expensas"] = read_expense_records(spark, f"{folder}/raw_expensas")
+    # Each array is read whole by one task, so once only; what follows is spread over tasks by row.
+    raw["raw_expensas"] = store(read_expense_records(spark, f"{folder}/raw_expensas").repartition("fila"), "expense-records")
     units, refused_units = L.load_units(raw["raw_uf"], buildings)
     people, refused_people = L.load_people(raw["raw_personas"])
-    payments, refused_payments = L.load_payments(raw["raw_pagos"])
+    # Payments, refused lines and the number of lines all come from the lines parsed once.
+    lines = store(L.typed_payments(raw["raw_pagos"]), "payment-lines")
+    raw["raw_pagos"] = lines
+    payments, refused_payments = L.sort_out_payments(lines)
     expenses = L.load_expenses(raw["raw_expensas"], buildings)
 
     def written(rows: DataFrame, name: str) -> DataFrame:
@@ -40,7 +45,8 @@ def import_files(spark: SparkSession, folder: str, buildings: DataFrame, target:
         "raw_pagos": (written(payments, "pago"), "importe"),
         "raw_expensas": (written(expenses["lines"], "gasto_ordinario"), "importe"),
     }
-    omitted = left_out if left_out is not None else spark.createDataFrame([], "tabla string, fila bigint, motivo string")
+    omitted = store(left_out, "left-out") if left_out is not None else spark.createDataFrame(
+        [], "tabla string, fila bigint, motivo string")
     refused = [refused_units, refused_accounts, refused_people, refused_payments, expenses["rejects"],
                omitted.select("tabla", "fila", F.lit(None).cast("string").alias("campo"), "motivo")]
     written(reduce(DataFrame.unionByName, refused), "rechazos")

@@ -85,3 +85,12 @@ def test_loads_from_files_equal_loads_from_tables(spark, data_dir, tmp_path, blo
     assert found["raw_pagos"].control == tables["pago"].agg(F.sum("importe")).first()[0]
     refused = spark.read.parquet(f"{tmp_path}/out/rechazos")
     assert refused.where("motivo like 'separador%'").count() == sum(r.omitidas for r in found.values())
+
+
+def test_received_files_are_read_once(spark, data_dir, tmp_path):
+    folder = f"{data_dir}/odd"
+    for name, layout in files.TEXT_LAYOUTS.items():
+        files.write_delimited(read_raw(spark, folder, name), f"{tmp_path}/in/{name}", layout)
+    files.write_expense_records(read_raw(spark, folder, "raw_expensas"), f"{tmp_path}/in/raw_expensas")
+    counts = import_files(spark, f"{tmp_path}/in", jobs.load_buildings(spark, folder), f"{tmp_path}/out")
+    assert not any("/in/raw_pagos" in f or "/in/raw_expensas" in f for f in counts.inputFiles())
