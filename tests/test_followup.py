@@ -80,3 +80,11 @@ def test_misread_amounts_stand_out(spark, odd):
     found = jobs.misread_amounts(spark, odd).collect()
     assert {r.sentido for r in found} >= {"alto"} and {r.tabla for r in found} <= {"raw_pagos", "raw_expensas"}
     assert all(r.importe >= 20 * r.mediana if r.sentido == "alto" else r.importe * 20 <= r.mediana for r in found)
+
+
+def test_amounts_are_parsed_once_for_medians_and_comparison(spark, data_dir):
+    assert not any("raw_pagos" in f for f in jobs.misread_amounts(spark, f"{data_dir}/odd").inputFiles())
+
+
+def test_forecast_reads_expense_lines_that_are_numbered_once(spark, data_dir):
+    assert not any("raw_expensas" in f for f in jobs.expense_forecast(spark, f"{data_dir}/odd").inputFiles())
