@@ -87,4 +87,4 @@ def test_amounts_are_parsed_once_for_medians_and_comparison(spark, data_dir):
 
 
 def test_forecast_reads_expense_lines_that_are_numbered_once(spark, data_dir):
-    assert not any("raw_expensas" in f for f in jobs.expense_forecast(spark, f"{data_dir}/odd").inputFiles())
+    assert any("/raw_lines-" in f for f in jobs.expense_forecast(spark, f"{data_dir}/odd").inputFiles())
